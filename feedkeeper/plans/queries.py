@@ -353,3 +353,165 @@ def infer_json_types(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT
 
     f = _feed(spark, base_dir, as_of)
     return schema.infer_field_types(schema.field_kinds(f.lines))
+
+
+# ---------------------------------------------------------------- run by run
+
+
+def _replay(spark: SparkSession, base_dir: str):
+    from feedkeeper.plans.replay import Replay
+
+    return Replay(spark, base_dir)
+
+
+def update_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History after the last run, as the run-by-run changes leave it."""
+    return _replay(spark, base_dir).final_history_from_changes
+
+
+def history_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, inserted, updated and deleted history rows."""
+    return _replay(spark, base_dir).change_feed.select(
+        "run_id", "change_type", "order_id", "valid_from", "valid_to", "quantity", "unit_price"
+    )
+
+
+def history_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Differences between the history folded from run-by-run changes and a full rebuild."""
+    rp = _replay(spark, base_dir)
+    left = rp.final_history_from_changes
+    right = rp.rebuilt_history
+    key = ["order_id", "valid_from"]
+    others = [c for c in H.HISTORY_COLUMNS if c not in key]
+    j = left.alias("l").join(right.alias("r"), key, "full_outer")
+    same = F.lit(True)
+    for c in others:
+        same = same & F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}"))
+    side = (
+        F.when(F.col("r.is_current").isNull(), F.lit("incremental_only"))
+        .when(F.col("l.is_current").isNull(), F.lit("rebuild_only"))
+        .when(~same, F.lit("different"))
+    )
+    return j.select(*key, side.alias("side")).where(F.col("side").isNotNull())
+
+
+def stream_version_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events emitted run by run, each version judged once when it is inserted."""
+    return _replay(spark, base_dir).stream_events.select(
+        *C.ORDER_FIELDS, "run_id", "event_ts"
+    )
+
+
+def replay_job_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each succeeded run processed and emitted."""
+    return _replay(spark, base_dir).run_report.drop("idx", "epoch")
+
+
+def _batch_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Version events with the run whose batch applies their file, and the watermark before it."""
+    rp = _replay(spark, base_dir)
+    f = Feed(spark, base_dir)
+    ev = f.versions.where("is_event").select(
+        "order_id", "created_time", "order_date", F.col("source_file").alias("file_path")
+    )
+    ev = ev.join(rp.files.select("file_path", "run_idx"), "file_path")
+    per_run = ev.groupBy("run_idx").agg(F.max("order_date").alias("_max_od"))
+    runs = rp.runs.select(F.col("idx").alias("run_idx"), "run_id")
+    w = Window.orderBy("run_idx").rowsBetween(Window.unboundedPreceding, -1)
+    marks = runs.join(per_run, "run_idx", "left").withColumn(
+        "watermark", F.max("_max_od").over(w) - T.watermark_delay()
+    )
+    return ev.join(marks.select("run_idx", "run_id", "watermark"), "run_idx").withColumns(
+        T.late_flags(F.col("order_date"), F.col("watermark"))
+    )
+
+
+def watermark_late_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events a 2-hour watermark drops from the hourly or daily trend, run by run."""
+    ev = _batch_events(spark, base_dir)
+    return ev.where(F.col("late_hourly") | F.col("late_daily")).select(
+        "order_id", "created_time", "order_date", "run_id", "watermark", "late_hourly", "late_daily"
+    )
+
+
+def hourly_trend_update_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly counts kept by a watermarked streaming aggregate that shows every window at once."""
+    return T.hourly(_batch_events(spark, base_dir).where(~F.col("late_hourly")))
+
+
+def daily_trend_update_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily counts kept by a watermarked streaming aggregate."""
+    return T.daily(_batch_events(spark, base_dir).where(~F.col("late_daily")))
+
+
+def hourly_trend_append_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly counts written once the final watermark has passed each hour's end."""
+    ev = _batch_events(spark, base_dir)
+    last = ev.agg(F.max("run_idx").alias("_last"))
+    rp = _replay(spark, base_dir)
+    final_run = rp.runs.agg(F.max("idx").alias("_last"))
+    before_last = ev.join(final_run, F.col("run_idx") < F.col("_last")).agg(F.max("order_date").alias("_m"))
+    mark = before_last.select((F.col("_m") - T.watermark_delay()).alias("_wm"))
+    hourly = T.hourly(ev.where(~F.col("late_hourly")))
+    return hourly.join(mark, hourly["hour"] + F.expr("INTERVAL 1 HOUR") <= mark["_wm"]).select("hour", "order_count")
+
+
+def run_metrics_history(spark: SparkSession, base_dir: str, latest: int = 20) -> DataFrame:
+    """Per-run expectation counts over each run's batch, for the latest succeeded runs."""
+    rp = _replay(spark, base_dir)
+    own = rp.runs.select(F.col("idx").alias("eff_idx"), "epoch")
+    subs = rp.submissions.join(own, ["eff_idx", "epoch"])
+    preds = expectation_predicates(F.col("as_of"))
+    per = subs.groupBy(F.col("eff_idx").alias("idx")).agg(
+        F.count(F.lit(1)).alias("rows_in_batch"),
+        *[F.count_if(F.coalesce(p, F.lit(True))).alias(n) for n, p in preds.items()],
+    )
+    top = rp.runs.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("started_at").desc(), F.col("run_id").desc())))
+    top = top.where(F.col("_rank") <= latest).select("idx", "run_id", "started_at")
+    j = top.join(per, "idx", "left").fillna(0, ["rows_in_batch", *preds])
+    rows = F.array(*[F.struct(F.lit(n).alias("expectation"), F.col(n).cast("long").alias("passed")) for n in preds])
+    return j.select("run_id", "started_at", F.col("rows_in_batch").cast("long").alias("rows_in_batch"), F.inline(rows)).select(
+        "run_id", "started_at", "rows_in_batch", "expectation", "passed", (F.col("rows_in_batch") - F.col("passed")).alias("failed")
+    )
+
+
+def ingest_latency_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per succeeded run: files waiting, the oldest wait, and failed runs just before it."""
+    rp = _replay(spark, base_dir)
+    per = rp.files.groupBy(F.col("run_idx").alias("idx")).agg(
+        F.count(F.lit(1)).alias("files"), F.min("landed_at").alias("_first")
+    )
+    j = rp.runs.join(per, "idx", "left")
+    wait = F.floor((F.unix_micros("started_at") - F.unix_micros("_first")) / F.lit(1_000_000)).cast("long")
+    return j.select(
+        "run_id",
+        "started_at",
+        F.coalesce(F.col("files"), F.lit(0)).cast("long").alias("files"),
+        wait.alias("max_wait_seconds"),
+        F.col("failed_before").cast("long").alias("failed_before"),
+    )
+
+
+def evolve_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields beyond the starting seven: the first run and file holding each, and its type."""
+    from feedkeeper.operators import schema
+
+    rp = _replay(spark, base_dir)
+    lines = tables_lines(spark, base_dir).join(rp.files.select("file_path", "landed_at", "run_idx"), "file_path")
+    kinds = schema.field_kinds(lines).where(~F.col("field").isin(*C.ORDER_FIELDS))
+    first = kinds.groupBy("field").agg(
+        F.min("run_idx").alias("run_idx"),
+        F.min(F.struct("landed_at", "file_path")).alias("_first"),
+    )
+    in_first = kinds.join(first.select("field", "run_idx"), ["field", "run_idx"])
+    typed = schema.with_type(schema.kind_counts(in_first.groupBy("field")))
+    runs = rp.runs.select(F.col("idx").alias("run_idx"), "run_id")
+    return first.join(runs, "run_idx").join(typed.select("field", "inferred_type"), "field").select(
+        "field", "run_id", F.col("_first.file_path").alias("first_file"), F.col("inferred_type").alias("column_type")
+    )
+
+
+def tables_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    from feedkeeper.sources import tables
+
+    return tables.order_lines(spark, base_dir)

@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", app_name: str = "feedkeeper", **conf
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", os.environ.get("FEEDKEEPER_DRIVER_MEMORY", "16g"))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -60,3 +61,14 @@ def storage_root(spark: SparkSession) -> str:
 def new_job_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the storage root for one job's stored outputs."""
     return os.path.join(storage_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where a plan feeds several joins of itself, so the lineage (and the plan Catalyst
+    must analyse) stays small, and a lost executor recomputes from the stored copy instead of
+    from the raw lines.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
