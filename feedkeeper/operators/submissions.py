@@ -37,40 +37,39 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``created_ts`` for text of the ISO form; and the later fields.
     """
     payload = F.col("payload")
+    later = LATER_STRING_FIELDS + LATER_INTEGER_FIELDS
+    fields = C.ORDER_FIELDS + later
+    # One column per step, each computed once: the parsed line, then each member, then its
+    # kind, then the values that read the member by its kind.
     base = lines.withColumns({"is_blank": J.blank(payload), "_v": J.parse_line(payload)})
-    v = F.col("_v")
-    cols: dict[str, Column] = {"is_object": J.is_object(v)}
-    members = {name: J.member(v, name) for name in C.ORDER_FIELDS}
-    kinds = {name: J.kind(members[name]) for name in C.ORDER_FIELDS}
-    for name in C.ORDER_FIELDS:
-        cols[f"k_{name}"] = kinds[name]
+    base = base.withColumns({f"_m_{n}": J.member(F.col("_v"), n) for n in fields})
+    base = base.withColumns(
+        {"is_object": J.is_object(F.col("_v")), **{f"k_{n}": J.kind(F.col(f"_m_{n}")) for n in fields}}
+    )
+    m = {n: F.col(f"_m_{n}") for n in fields}
+    k = {n: F.col(f"k_{n}") for n in fields}
+    cols: dict[str, Column] = {}
     # String-valued fields: JSON text when another kind, so an id given as a number stays visible.
     for name in ["order_id", "customer_id", "item_name", "order_date", "created_time"]:
-        cols[name] = J.text_value(members[name], F.col(f"k_{name}"))
+        cols[name] = J.text_value(m[name], k[name])
     for name in C.ORDER_FIELDS:
-        cols[f"s_{name}"] = J.string_only(members[name], F.col(f"k_{name}"))
-    cols["quantity"] = J.integer_value(members["quantity"], F.col("k_quantity"))
-    cols["quantity_num"] = J.number_value(members["quantity"], F.col("k_quantity"))
-    price = J.number_value(members["unit_price"], F.col("k_unit_price"))
+        cols[f"s_{name}"] = J.string_only(m[name], k[name])
+    cols["quantity"] = J.integer_value(m["quantity"], k["quantity"])
+    cols["quantity_num"] = J.number_value(m["quantity"], k["quantity"])
+    price = J.number_value(m["unit_price"], k["unit_price"])
     cols["unit_price"] = F.when(J.finite(price), price)
     for name in LATER_STRING_FIELDS:
-        m = J.member(v, name)
-        cols[name] = J.string_only(m, J.kind(m))
+        cols[name] = J.string_only(m[name], k[name])
     for name in LATER_INTEGER_FIELDS:
-        m = J.member(v, name)
-        cols[name] = J.integer_value(m, J.kind(m))
-
-    # Kinds first (other columns refer to them), then values, then instants.
-    first = {k: c for k, c in cols.items() if k.startswith("k_") or k == "is_object"}
-    rest = {k: c for k, c in cols.items() if k not in first}
-    out = base.withColumns(first).withColumns(rest)
+        cols[name] = J.integer_value(m[name], k[name])
+    out = base.withColumns(cols)
     out = out.withColumns(
         {
             "order_ts": J.iso_instant(F.col("s_order_date")),
             "created_ts": J.iso_instant(F.col("s_created_time")),
         }
     )
-    return out.drop("_v")
+    return out.drop("_v", *[f"_m_{n}" for n in fields], *[f"k_{n}" for n in later])
 
 
 def classify_submissions(subs: DataFrame, as_of: datetime | str | Column) -> DataFrame:

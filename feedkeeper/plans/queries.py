@@ -515,3 +515,92 @@ def tables_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     from feedkeeper.sources import tables
 
     return tables.order_lines(spark, base_dir)
+
+
+# ---------------------------------------------------------------- approximate and modelled
+
+
+def approx_distinct_customers_daily(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """Distinct customers with an event per order day: a HyperLogLog++ sketch per day (1%
+    relative standard error), replaced by an exact count for days whose estimate is small."""
+    ev = _feed(spark, base_dir, as_of).events.select(F.to_date("order_date").alias("day"), "customer_id")
+    est = ev.groupBy("day").agg(F.approx_count_distinct("customer_id", 0.01).alias("_est"))
+    small = est.where(F.col("_est") <= 200).select("day")
+    exact = (
+        ev.join(small, "day", "left_semi").select("day", "customer_id").distinct().groupBy("day").agg(
+            F.count(F.lit(1)).alias("_exact")
+        )
+    )
+    return est.join(exact, "day", "left").select(
+        "day", F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("customers")
+    )
+
+
+def approx_order_value_quantiles(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """Median, 90th and 99th percentile of event amounts per channel (Greenwald-Khanna summary,
+    rank error at most 1/10000), with the exact event count."""
+    v = _feed(spark, base_dir, as_of).versions.where("is_event")
+    q = v.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.percentile_approx(RP.amount_double(), [0.5, 0.9, 0.99], 10000).alias("_q"),
+    )
+    return q.select("channel", "events", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def approx_top_items(spark: SparkSession, base_dir: str, n: int = 20, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """The items with most events. Per-task partial counts hold one entry per item (the item
+    list, not the events), and the ordered limit keeps ``n`` rows per task."""
+    ev = _feed(spark, base_dir, as_of).events
+    counts = ev.groupBy("item_name").agg(F.count(F.lit(1)).alias("est_events"))
+    return RP.top_n(counts, "est_events", "item_name", n, "item_rank").select("item_rank", "item_name", "est_events")
+
+
+def volume_anomaly_flags(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """Hours of order time whose event count is far from what its hour of the week usually sees."""
+    from feedkeeper.operators.forecast import volume_anomalies
+
+    return volume_anomalies(_feed(spark, base_dir, as_of).events)
+
+
+def next_day_volume_forecast(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """Next day's event count per item from its daily history."""
+    from feedkeeper.operators.forecast import next_day_forecast
+
+    return next_day_forecast(_feed(spark, base_dir, as_of).events)
+
+
+def daily_kpi_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures as they stood at the end of each landing day.
+
+    Each day is treated as a run at the following midnight that rebuilds from every file
+    landed before it, which is exactly the replay of a full refresh; the day calendar is
+    derived from the listing.
+    """
+    from feedkeeper.plans.replay import Replay
+    from feedkeeper.sources import tables
+
+    files = tables.order_files(spark, base_dir)
+    days = files.agg(F.to_date(F.min("landed_at")).alias("_a"), F.to_date(F.max("landed_at")).alias("_b")).select(
+        F.explode(F.sequence("_a", "_b")).alias("day")
+    )
+    runs = days.select(
+        F.row_number().over(Window.orderBy("day")).cast("long").alias("run_id"),
+        F.date_add("day", 1).cast("timestamp").alias("started_at"),
+        F.lit("succeeded").alias("outcome"),
+        F.lit(True).alias("full_refresh"),
+        "day",
+    )
+    rp = Replay(spark, base_dir, job_runs=runs.drop("day"), before_start=True)
+    rep = rp.run_report
+    ev = rp.stream_events.groupBy("epoch").agg(F.sum(RP.amount_double()).alias("amount_cumulative"))
+    active = rp.keys.groupBy("epoch").agg(F.count_distinct("order_id").alias("active_rows"))
+    out = rep.join(ev, "epoch", "left").join(active, "epoch", "left").join(runs.select("run_id", "day"), "run_id")
+    r, e = F.col("rejected"), F.col("events")
+    return out.select(
+        "day",
+        F.col("events").alias("events_cumulative"),
+        "amount_cumulative",
+        F.col("rejected").alias("rejections_cumulative"),
+        RP.rounded_rate(r, r + e).alias("rejection_rate"),
+        F.coalesce(F.col("active_rows"), F.lit(0)).cast("long").alias("active_rows"),
+    )

@@ -67,13 +67,14 @@ def succeeded_runs(job_runs: DataFrame) -> DataFrame:
     )
 
 
-def files_by_run(files: DataFrame, runs: DataFrame) -> DataFrame:
+def files_by_run(files: DataFrame, runs: DataFrame, before_start: bool = False) -> DataFrame:
     """Each file with the succeeded run that applies it: ``prev_started < landed_at <= started_at``.
 
     A range join made an equi-join on landing day: each run interval is spread over the days it
     covers (bounded by the gap between runs), so no file is compared with every run. The first
     run's interval starts at the earliest landing, one scalar read from the listing. Files that
-    landed after the last run are in no batch.
+    landed after the last run are in no batch. With ``before_start`` a run takes only files
+    landed strictly before it starts (a run at midnight closing the previous day).
     """
     first_landed = files.agg(F.min("landed_at")).first()[0]
     lower = F.coalesce(F.col("prev_started"), F.lit(first_landed).cast("timestamp"), F.col("started_at"))
@@ -81,10 +82,15 @@ def files_by_run(files: DataFrame, runs: DataFrame) -> DataFrame:
         "_day", F.explode(F.sequence(F.to_date(F.least(lower, F.col("started_at"))), F.to_date("started_at")))
     )
     keyed = files.withColumn("_day", F.to_date("landed_at"))
-    return keyed.join(spread, "_day").where(
-        (F.col("prev_started").isNull() | (F.col("landed_at") > F.col("prev_started")))
-        & (F.col("landed_at") <= F.col("started_at"))
-    ).drop("_day")
+    if before_start:
+        in_run = (F.col("prev_started").isNull() | (F.col("landed_at") >= F.col("prev_started"))) & (
+            F.col("landed_at") < F.col("started_at")
+        )
+    else:
+        in_run = (F.col("prev_started").isNull() | (F.col("landed_at") > F.col("prev_started"))) & (
+            F.col("landed_at") <= F.col("started_at")
+        )
+    return keyed.join(spread, "_day").where(in_run).drop("_day")
 
 
 @dataclass
@@ -94,6 +100,8 @@ class Replay:
     spark: SparkSession
     base_dir: str
     slice_seconds: int = DEFAULT_SLICE_SECONDS
+    job_runs: DataFrame | None = field(default=None, repr=False)
+    before_start: bool = False
     _files: DataFrame | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
@@ -101,7 +109,8 @@ class Replay:
 
     @cached_property
     def runs(self) -> DataFrame:
-        return materialize(succeeded_runs(tables.job_runs(self.spark, self.base_dir)))
+        jr = self.job_runs if self.job_runs is not None else tables.job_runs(self.spark, self.base_dir)
+        return materialize(succeeded_runs(jr))
 
     @cached_property
     def files(self) -> DataFrame:
@@ -109,7 +118,9 @@ class Replay:
         f = self._files if self._files is not None else tables.order_files(self.spark, self.base_dir)
         r = self.runs.select("idx", "run_id", "started_at", "prev_started")
         return materialize(
-            files_by_run(f, r).select("file_path", "landed_at", "channel", F.col("idx").alias("run_idx"))
+            files_by_run(f, r, self.before_start).select(
+                "file_path", "landed_at", "channel", F.col("idx").alias("run_idx")
+            )
         )
 
     @cached_property

@@ -20,9 +20,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has task slots.
+
+    Parsing JSON lines is CPU-bound, so an input held in one unsplittable file (one Parquet
+    row group) would parse in one task. Only then is it redistributed round-robin; an input
+    large enough to split into at least as many tasks as there are slots is left as it is,
+    so big inputs pay no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per physical line of a landed file: ``file_path``, ``payload``."""
-    return read_table(spark, base_dir, "order_lines").select("file_path", "payload")
+    return spread_small_scan(read_table(spark, base_dir, "order_lines").select("file_path", "payload"))
 
 
 def order_files(spark: SparkSession, base_dir: str) -> DataFrame:
