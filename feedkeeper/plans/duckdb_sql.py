@@ -374,6 +374,18 @@ SELECT hour, events_24h, rejections_24h,
 FROM c""")
 
 
+CHECK_REQUIRED_FIELDS = _with(SUBMISSIONS_CTE, "SELECT file_path, payload, required_ok AS passed FROM sub")
+CHECK_QUANTITY = _with(SUBMISSIONS_CTE, "SELECT file_path, payload, quantity_ok AS passed FROM sub")
+CHECK_AMOUNT = _with(SUBMISSIONS_CTE, "SELECT file_path, payload, amount_ok AS passed FROM sub")
+CHECK_FUTURE_DATE = _with(SUBMISSIONS_CTE, "SELECT file_path, payload, date_ok AS passed FROM sub")
+ADD_PROVENANCE = _with(SUBMISSIONS_CTE.split(",\nobj AS")[0], "SELECT payload AS _raw, file_path AS _source_file, landed_at AS _ingest_ts FROM lines")
+
+# The same results under the operator names the pipeline's stages go by.
+SCD2_HISTORY = BUILD_ORDER_HISTORY
+SCD2_CURRENT = CURRENT_ORDERS
+VERSION_EVENTS = EXTRACT_VERSION_EVENTS
+
+
 def all_sql() -> dict[str, str]:
     """Query name to SQL, for every query stated here."""
     return {

@@ -18,18 +18,24 @@ from feedkeeper.functions.rules import clock
 from feedkeeper.operators import history as H
 from feedkeeper.operators import submissions as S
 from feedkeeper.operators.sequence import DEFAULT_SLICE_SECONDS
-from feedkeeper.session import apply_required_conf
+from feedkeeper.session import apply_required_conf, materialize
 from feedkeeper.sources import tables
 
 
 @dataclass
 class Feed:
-    """Outputs of the feed for files landed at or before ``as_of``, judged at ``as_of``."""
+    """Outputs of the feed for files landed at or before ``as_of``, judged at ``as_of``.
+
+    With ``reuse``, the classified submissions and the versions are written once to the
+    checkpoint folder, for reports that read them from several branches (otherwise each
+    branch would parse the lines and run the history windows again).
+    """
 
     spark: SparkSession
     base_dir: str
     as_of: datetime = C.DEFAULT_AS_OF
     slice_seconds: int = DEFAULT_SLICE_SECONDS
+    reuse: bool = False
     _lines: DataFrame | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
@@ -57,7 +63,8 @@ class Feed:
     @cached_property
     def submissions(self) -> DataFrame:
         """Non-blank lines, typed, each with its first failing rule (null when accepted)."""
-        return S.classify_submissions(self.parsed, self.clock)
+        subs = S.classify_submissions(self.parsed, self.clock)
+        return materialize(subs) if self.reuse else subs
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -69,7 +76,8 @@ class Feed:
 
     @cached_property
     def versions(self) -> DataFrame:
-        return H.versions(self.staged, self.slice_seconds)
+        v = H.versions(self.staged, self.slice_seconds)
+        return materialize(v) if self.reuse else v
 
     @cached_property
     def history(self) -> DataFrame:

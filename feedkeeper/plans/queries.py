@@ -25,10 +25,10 @@ from feedkeeper.plans.feed import Feed
 AsOf = datetime | str
 
 
-def _feed(spark: SparkSession, base_dir: str, as_of: AsOf) -> Feed:
+def _feed(spark: SparkSession, base_dir: str, as_of: AsOf, reuse: bool = False) -> Feed:
     if isinstance(as_of, str):
         as_of = datetime.fromisoformat(as_of.replace("Z", "+00:00"))
-    return Feed(spark, base_dir, as_of)
+    return Feed(spark, base_dir, as_of, reuse=reuse)
 
 
 # ---------------------------------------------------------------- validation
@@ -98,7 +98,7 @@ def rejections_by_reason_daily(spark: SparkSession, base_dir: str, as_of: AsOf =
 
 def channel_quality(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
     """Per channel: files, submissions, rejections, rejection rate and files that landed late."""
-    f = _feed(spark, base_dir, as_of)
+    f = _feed(spark, base_dir, as_of, reuse=True)
     return A.channel_quality(f)
 
 
@@ -233,7 +233,7 @@ def order_audit_trail(spark: SparkSession, base_dir: str, ids: list[str] | None
     Without ``ids``: the hot resent order plus every order of the marketplace account with more
     than three submissions, chosen by an aggregate over the feed itself.
     """
-    return A.audit_trail(_feed(spark, base_dir, as_of), ids)
+    return A.audit_trail(_feed(spark, base_dir, as_of, reuse=True), ids)
 
 
 def arrival_delay_profile(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
@@ -268,7 +268,7 @@ def refresh_trends(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_A
 
 def dashboard_summary(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
     """One row of headline figures."""
-    f = _feed(spark, base_dir, as_of)
+    f = _feed(spark, base_dir, as_of, reuse=True)
     return RP.dashboard_summary(f.events, f.rejected, f.history, f.clock)
 
 
@@ -289,7 +289,7 @@ def top_items_by_quantity(spark: SparkSession, base_dir: str, as_of: AsOf = C.DE
 
 def ordered_series(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
     """Both trends as ordered arrays of labelled buckets."""
-    f = _feed(spark, base_dir, as_of)
+    f = _feed(spark, base_dir, as_of, reuse=True)
     ev = f.events
     return RP.ordered_series(T.last_24h(T.hourly(ev), f.clock), T.daily(ev), spark)
 
@@ -304,7 +304,7 @@ def item_daily_revenue(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAU
 
 def customer_value_summary(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
     """Per customer: current orders and their value, events and rejections."""
-    return A.customer_summary(_feed(spark, base_dir, as_of))
+    return A.customer_summary(_feed(spark, base_dir, as_of, reuse=True))
 
 
 def top_customers(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
@@ -339,12 +339,12 @@ def top_items_daily(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_
 
 def freshness_status(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
     """How fresh each output is, from the age of its newest processing time."""
-    return A.freshness(_feed(spark, base_dir, as_of))
+    return A.freshness(_feed(spark, base_dir, as_of, reuse=True))
 
 
 def rolling_24h_kpis_hourly(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
     """For every hour, events and rejections processed in the 24 hours before it."""
-    return A.rolling_24h_hourly(_feed(spark, base_dir, as_of))
+    return A.rolling_24h_hourly(_feed(spark, base_dir, as_of, reuse=True))
 
 
 def infer_json_types(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
@@ -604,3 +604,54 @@ def daily_kpi_series(spark: SparkSession, base_dir: str) -> DataFrame:
         RP.rounded_rate(r, r + e).alias("rejection_rate"),
         F.coalesce(F.col("active_rows"), F.lit(0)).cast("long").alias("active_rows"),
     )
+
+
+# ---------------------------------------------------------------- single operators
+
+
+def _rule(spark: SparkSession, base_dir: str, flag: str, as_of: AsOf) -> DataFrame:
+    f = _feed(spark, base_dir, as_of)
+    return S.with_rule_flags(f.parsed, f.clock).select("file_path", "payload", F.col(flag).alias("passed"))
+
+
+def check_required_fields(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """Per submission: are the six required fields present, non-null and not exactly ""?"""
+    return _rule(spark, base_dir, "required_ok", as_of)
+
+
+def check_quantity(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """Per submission: is quantity a JSON integer of at least 1?"""
+    return _rule(spark, base_dir, "quantity_ok", as_of)
+
+
+def check_amount(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """Per submission: is the price a finite number and quantity times price positive?"""
+    return _rule(spark, base_dir, "amount_ok", as_of)
+
+
+def check_future_date(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """Per submission: is order_date not text sorting after the clock?"""
+    return _rule(spark, base_dir, "date_ok", as_of)
+
+
+def add_provenance(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """Every landed line stamped with its source file and processing (landing) time."""
+    f = _feed(spark, base_dir, as_of)
+    return f.lines.select(
+        F.col("payload").alias("_raw"), F.col("file_path").alias("_source_file"), F.col("landed_at").alias("_ingest_ts")
+    )
+
+
+def stage_accepted(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """Accepted submissions with typed order and sequence times, ready for versioning."""
+    return _feed(spark, base_dir, as_of).staged.drop("payload")
+
+
+def snapshot_document(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """The dashboard document: summary with rates, leaderboard, both series and history sizes."""
+    from feedkeeper.operators.snapshot import snapshot_document as document
+
+    f = _feed(spark, base_dir, as_of, reuse=True)
+    ev = f.events
+    summary = RP.dashboard_summary(ev, f.rejected, f.history, f.clock)
+    return document(spark, summary, RP.top_items(f.current), T.last_24h(T.hourly(ev), f.clock), T.daily(ev), f.history, f.clock)
