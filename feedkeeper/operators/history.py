@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper import constants as C
 from feedkeeper.operators.sequence import DEFAULT_SLICE_SECONDS, fill_forward, with_neighbours
+from feedkeeper.session import materialize
 
 HISTORY_COLUMNS = [
     "order_id",
@@ -75,7 +76,9 @@ def versions(staged: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> D
     Columns: the history columns, ``is_event``, ``submissions`` and every later-added field of
     the kept submission.
     """
-    kept = latest_per_sequence(staged)
+    # Written once: the neighbour pass reads it from two branches (rows and per-chunk links),
+    # which column pruning would otherwise plan as two separate scans and parses of the lines.
+    kept = materialize(latest_per_sequence(staged))
     linked = with_neighbours(
         kept,
         key="order_id",

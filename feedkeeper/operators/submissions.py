@@ -21,6 +21,16 @@ LATER_STRING_FIELDS = ["coupon", "notes"]
 LATER_INTEGER_FIELDS = ["promo_pct"]
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Hand the columns on through a generator so later filters cannot be pushed below it.
+
+    A filter on a parsed or classified column would otherwise be pushed under the projection
+    that computes it, with the whole parse inlined into the filter, and the JSON work would
+    run again for the filter and for every later reference.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def parse_submissions(lines: DataFrame) -> DataFrame:
     """Parse the non-blank lines; see ``parse_lines``."""
     return parse_lines(lines).where(~F.col("is_blank")).drop("is_blank")
@@ -69,12 +79,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "created_ts": J.iso_instant(F.col("s_created_time")),
         }
     )
-    return out.drop("_v", *[f"_m_{n}" for n in fields], *[f"k_{n}" for n in later])
+    return computed_once(out.drop("_v", *[f"_m_{n}" for n in fields], *[f"k_{n}" for n in later]))
 
 
 def classify_submissions(subs: DataFrame, as_of: datetime | str | Column) -> DataFrame:
     """Add ``rejection_reason``: the first failing rule in order, or null when accepted."""
-    return subs.withColumn("rejection_reason", R.classify(R.clock(as_of)))
+    return computed_once(subs.withColumn("rejection_reason", R.classify(R.clock(as_of))))
 
 
 def with_rule_flags(subs: DataFrame, as_of: datetime | str | Column) -> DataFrame:
