@@ -445,15 +445,20 @@ def daily_trend_update_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_trend_append_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly counts written once the final watermark has passed each hour's end."""
+    """Hourly counts written once the final watermark has passed each hour's end.
+
+    The final watermark is one value (the greatest order time among events of every batch
+    before the last run, minus the delay); it is read as a scalar and used as a filter.
+    """
     ev = _batch_events(spark, base_dir)
-    last = ev.agg(F.max("run_idx").alias("_last"))
     rp = _replay(spark, base_dir)
-    final_run = rp.runs.agg(F.max("idx").alias("_last"))
-    before_last = ev.join(final_run, F.col("run_idx") < F.col("_last")).agg(F.max("order_date").alias("_m"))
-    mark = before_last.select((F.col("_m") - T.watermark_delay()).alias("_wm"))
+    last_idx = rp.runs.agg(F.max("idx")).first()[0]
+    newest = ev.where(F.col("run_idx") < F.lit(last_idx)).agg(F.max("order_date")).first()[0]
     hourly = T.hourly(ev.where(~F.col("late_hourly")))
-    return hourly.join(mark, hourly["hour"] + F.expr("INTERVAL 1 HOUR") <= mark["_wm"]).select("hour", "order_count")
+    if newest is None:
+        return hourly.where(F.lit(False))
+    mark = F.lit(newest).cast("timestamp") - T.watermark_delay()
+    return hourly.where(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= mark)
 
 
 def run_metrics_history(spark: SparkSession, base_dir: str, latest: int = 20) -> DataFrame:

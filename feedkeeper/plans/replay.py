@@ -140,9 +140,17 @@ class Replay:
 
     @cached_property
     def submissions(self) -> DataFrame:
-        """Every submission per epoch, judged at its effective run's start."""
-        lines = tables.order_lines(self.spark, self.base_dir).join(self.applied_files, "file_path")
-        return S.classify_submissions(S.parse_submissions(lines), F.col("as_of"))
+        """Every submission per epoch, judged at its effective run's start.
+
+        Lines are parsed before they meet the run assignment: parsing does not depend on the
+        run, and it then runs at the scan's parallelism instead of after a shuffle that adaptive
+        execution may merge into few tasks. Written once, as several outputs read it.
+        """
+        parsed = S.parse_submissions(tables.order_lines(self.spark, self.base_dir))
+        applied = self.applied_files.drop("landed_at", "channel")
+        files = tables.order_files(self.spark, self.base_dir)
+        lines = parsed.join(files, "file_path").join(applied, "file_path")
+        return materialize(S.classify_submissions(lines, F.col("as_of")))
 
     @cached_property
     def value_versions(self) -> DataFrame:
