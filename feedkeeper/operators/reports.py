@@ -19,11 +19,15 @@ def amount_double() -> Column:
 
 
 def rounded_rate(num: Column, den: Column) -> Column:
-    """num / den rounded half away from zero to 4 decimals; 0.0 when den is 0."""
-    rate = F.when(den == 0, F.lit(0.0)).otherwise(
-        F.round(num.cast("decimal(38,18)") / den.cast("decimal(38,18)"), 4).cast("double")
+    """num / den rounded half away from zero to 4 decimals; 0.0 when den is 0.
+
+    The counts divide as decimal(20,0), whose quotient keeps 18 decimals, so rounding to 4
+    happens once, on the exact quotient (a wider operand type would cut the quotient to 6
+    decimals first and round twice).
+    """
+    return F.when(den == 0, F.lit(0.0)).otherwise(
+        F.round(num.cast("decimal(20,0)") / den.cast("decimal(20,0)"), 4).cast("double")
     )
-    return rate
 
 
 def dashboard_summary(events: DataFrame, rejected: DataFrame, history: DataFrame, as_of: Column) -> DataFrame:

@@ -86,3 +86,13 @@ def test_blank_lines_are_not_submissions(spark):
 def test_order_id_as_json_text(spark):
     df = spark.createDataFrame([("f", line(order_id="123"), None, None)], "file_path string, payload string, landed_at timestamp, channel string")
     assert S.parse_submissions(df).first()["order_id"] == "123"
+
+
+def test_rate_rounds_once(spark):
+    from pyspark.sql import functions as F
+
+    from feedkeeper.operators.reports import rounded_rate
+
+    rows = [(4, 362), (1, 32), (1, 160), (0, 0), (1, 3)]
+    df = spark.createDataFrame(rows, "r long, d long").select(rounded_rate(F.col("r"), F.col("d")).alias("x"))
+    assert [r["x"] for r in df.collect()] == [0.011, 0.0313, 0.0063, 0.0, 0.3333]
