@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedkeeper import constants as C
-from feedkeeper.operators.sequence import DEFAULT_SLICE_SECONDS, fill_forward, with_neighbours
+from feedkeeper.operators.sequence import DEFAULT_SLICE_SECONDS, fill_forward, with_neighbours_ranged
 from feedkeeper.session import materialize
 
 HISTORY_COLUMNS = [
@@ -79,7 +79,7 @@ def versions(staged: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> D
     # Written once: the neighbour pass reads it from two branches (rows and per-chunk links),
     # which column pruning would otherwise plan as two separate scans and parses of the lines.
     kept = materialize(latest_per_sequence(staged))
-    linked = with_neighbours(
+    linked = with_neighbours_ranged(
         kept,
         key="order_id",
         seq="created_time",

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedkeeper.session import materialize
+
 DEFAULT_SLICE_SECONDS = 3600
 
 
@@ -123,3 +125,77 @@ def min_after(
         .withColumn(out, F.least(F.col("_in_min"), F.col("_later")))
         .drop("_slice", "_in_min", "_later")
     )
+
+
+def with_neighbours_ranged(
+    df: DataFrame,
+    key: str | list[str],
+    seq: str,
+    prev_cols: list[str],
+    next_cols: list[str],
+    prev_name: str = "prev",
+    next_name: str = "next",
+    chunks: int | None = None,
+) -> DataFrame:
+    """``with_neighbours`` with chunks cut by range partitioning instead of time slices.
+
+    ``repartitionByRange(key, seq)`` samples the data and cuts it into ``chunks`` contiguous
+    ranges of about equal size, so a key with any number of rows, however bursty in time, is
+    spread over several chunks, and no chunk exceeds its share. Inside a chunk, rows are
+    ordered by (key, seq) and compared with the row before and after; only the first and last
+    row of a key in a chunk can miss a neighbour. Those take it from a link table built from
+    one summary row per (key, chunk), restricted to keys that span several chunks, which is
+    at most a few rows per chunk, so the join back is against a small table.
+    """
+    keys = _keys(key)
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prev_struct = F.struct(*[F.col(c) for c in prev_cols])
+    next_struct = F.struct(*[F.col(c) for c in next_cols])
+    key_struct = F.struct(*[F.col(k) for k in keys])
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(seq)).withColumn(
+        "_chunk", F.spark_partition_id()
+    )
+    w = Window.partitionBy("_chunk").orderBy(*keys, seq)
+    lagged = ranged.withColumns(
+        {
+            "_lp": F.lag(F.struct(key_struct.alias("k"), prev_struct.alias("v"))).over(w),
+            "_ln": F.lead(F.struct(key_struct.alias("k"), next_struct.alias("v"))).over(w),
+        }
+    )
+    same_prev = F.coalesce(F.col("_lp.k") == key_struct, F.lit(False))
+    same_next = F.coalesce(F.col("_ln.k") == key_struct, F.lit(False))
+    # Written once: chunk ids come from sampled range bounds and a partition id, so the two
+    # branches below must read one assignment rather than each recompute it.
+    inner = materialize(
+        lagged.withColumns(
+            {
+                "_in_prev": F.when(same_prev, F.col("_lp.v")),
+                "_in_next": F.when(same_next, F.col("_ln.v")),
+                "_edge": ~same_prev | ~same_next,
+            }
+        ).drop("_lp", "_ln")
+    )
+    summary = inner.where("_edge").groupBy(*keys, "_chunk").agg(
+        F.max_by(prev_struct, F.col(seq)).alias("_last"),
+        F.min_by(next_struct, F.col(seq)).alias("_first"),
+    )
+    spanning = summary.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
+    ws = Window.partitionBy(*keys).orderBy("_chunk")
+    links = summary.join(spanning, keys, "left_semi").select(
+        *keys,
+        "_chunk",
+        F.lag("_last").over(ws).alias("_chunk_prev"),
+        F.lead("_first").over(ws).alias("_chunk_next"),
+    )
+    edges = inner.where("_edge").join(links, [*keys, "_chunk"], "left")
+    middle = inner.where(~F.col("_edge")).withColumns(
+        {"_chunk_prev": F.lit(None).cast(edges.schema["_chunk_prev"].dataType),
+         "_chunk_next": F.lit(None).cast(edges.schema["_chunk_next"].dataType)}
+    )
+    joined = edges.unionByName(middle)
+    return joined.withColumns(
+        {
+            prev_name: F.coalesce(F.col("_in_prev"), F.col("_chunk_prev")),
+            next_name: F.coalesce(F.col("_in_next"), F.col("_chunk_next")),
+        }
+    ).drop("_chunk", "_in_prev", "_in_next", "_chunk_prev", "_chunk_next", "_edge")
