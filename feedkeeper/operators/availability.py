@@ -7,15 +7,15 @@ plain previous row; rows that arrive out of order skip the later arrivals in bet
 
 Exact, without gathering a key in one task:
 
-1. rows are chunked by ``(key, time slice of seq)`` as in ``sequence.with_neighbours``, and
-   the ``lags`` previous rows inside the chunk are tested (nearly every row resolves here);
+1. rows are cut into range chunks of about equal size (``sequence.range_chunks``), and the
+   ``lags`` previous rows of the key inside the chunk are tested (nearly every row resolves);
 2. a row whose ``lags`` in-chunk predecessors all arrived later is resolved by a join with
    the rows of its own chunk only;
 3. a row with no qualifying predecessor in its chunk looks at the previous chunk's last row,
-   then, if that arrived later too, at per-chunk summaries (least batch per chunk, one row
-   per slice) to find the nearest chunk holding an earlier arrival, and joins that chunk.
+   then, if that arrived later too, at per-chunk summaries (least batch per chunk and key)
+   to find the nearest chunk holding an earlier arrival, and joins that chunk.
 
-Every join is bounded by a chunk or by the number of slices of a key, never by the key.
+Every join is bounded by a chunk or by the number of chunks a key spans, never by the key.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedkeeper.operators.sequence import DEFAULT_SLICE_SECONDS
+from feedkeeper.operators.sequence import DEFAULT_SLICE_SECONDS, range_chunks
 
 
 def _pos(seq: str, direction: str) -> Column:
@@ -52,12 +52,8 @@ def nearest_available(
 
     ``(keys, seq)`` must be unique; ``seq`` and ``avail`` non-null.
     """
-    width = slice_seconds * 1_000_000
-    base = df.withColumns({"_s": _pos(seq, direction), "_a": F.col(avail)}).withColumn(
-        "_slice", F.floor(F.col("_s") / F.lit(width)).cast("long")
-    )
+    base = range_chunks(df.withColumns({"_s": _pos(seq, direction), "_a": F.col(avail)}), keys, F.col("_s"))
     chunk = [*keys, "_slice"]
-    base = base.repartition(*chunk)
     w = Window.partitionBy(*chunk).orderBy("_s")
     lag_cols = {
         f"_l{j}": F.lag(F.struct(F.col("_s").alias("s"), F.col("_a").alias("a")), j).over(w)

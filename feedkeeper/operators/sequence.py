@@ -33,6 +33,20 @@ def _keys(key: str | list[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def range_chunks(df: DataFrame, keys: list[str], order: Column, chunks: int | None = None) -> DataFrame:
+    """Add ``_slice``: the id of a contiguous (keys, order) range of about equal row count.
+
+    Range bounds are sampled from the data, so any key, however large or bursty, spreads over
+    several ids, and ids increase with (keys, order). The result is written once so every later
+    branch reads the same assignment.
+    """
+    n = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], order).withColumn(
+        "_slice", F.spark_partition_id().cast("long")
+    )
+    return materialize(ranged)
+
+
 def with_neighbours(
     df: DataFrame,
     key: str | list[str],
@@ -85,9 +99,10 @@ def fill_forward(
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at or before each row in ``seq`` order within
-    ``key``, using the same chunking as ``with_neighbours`` so a hot key is spread out.
+    ``key``. Rows are cut into range chunks (``range_chunks``) so a hot key is spread out; a
+    chunk's rows fill within it and take the value carried from earlier chunks of the key.
     """
-    chunked = df.withColumn("_slice", _slice(F.col(seq), slice_seconds)).repartition(key, "_slice")
+    chunked = range_chunks(df, [key], F.col(seq))
     w = Window.partitionBy(key, "_slice").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
     inner = chunked.withColumn("_in_last", F.last(F.col(value), ignorenulls=True).over(w))
     summary = chunked.groupBy(key, "_slice").agg(
@@ -113,8 +128,8 @@ def min_after(
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
 ) -> DataFrame:
     """Add ``out``: the least ``value`` among rows of the same ``key`` with a greater ``seq``
-    (null when none), chunked like ``with_neighbours``."""
-    chunked = df.withColumn("_slice", _slice(F.col(seq), slice_seconds)).repartition(key, "_slice")
+    (null when none), over range chunks like ``fill_forward``."""
+    chunked = range_chunks(df, [key], F.col(seq))
     w = Window.partitionBy(key, "_slice").orderBy(seq).rowsBetween(1, Window.unboundedFollowing)
     inner = chunked.withColumn("_in_min", F.min(F.col(value)).over(w))
     summary = chunked.groupBy(key, "_slice").agg(F.min(F.col(value)).alias("_chunk_min"))
