@@ -134,17 +134,34 @@ def nearest_available_at(
     """For each probe ``(keys, seq, at)``, the nearest ``seq`` of ``rows`` before (or after) it
     whose ``avail`` is at most ``at``.
 
-    Meant for few probes (a version replaced by a later tie): it joins each probe with the
-    rows of its key that qualify and keeps the nearest, so its cost is probes times key rows.
+    ``rows`` are cut into range chunks with one summary row per (key, chunk). Only the chunk
+    holding the probe's position can straddle it, so the answer lies either in the last
+    qualifying chunk that starts before the probe, or else in the last qualifying chunk that
+    ends before it; each probe joins the summaries of its key and then the rows of at most two
+    chunks, never all rows of its key.
     """
-    r = rows.select(*keys, F.col(seq).alias("_rs"), F.col(avail).alias("_ra"))
-    cond = (F.col("_rs") < F.col(seq)) if direction == "prev" else (F.col("_rs") > F.col(seq))
-    agg = F.max("_rs") if direction == "prev" else F.min("_rs")
-    hits = (
-        probes.select(*keys, seq, at)
-        .join(r, keys)
-        .where(cond & (F.col("_ra") <= F.col(at)))
-        .groupBy(*keys, seq, at)
-        .agg(agg.alias(out))
+    base = range_chunks(
+        rows.select(*keys, _pos(seq, direction).alias("_s"), F.col(avail).alias("_a")), keys, F.col("_s")
     )
-    return probes.join(hits, [*keys, seq, at], "left")
+    chunk = [*keys, "_slice"]
+    summary = base.groupBy(*chunk).agg(F.min("_a").alias("_min_a"), F.min("_s").alias("_lo"), F.max("_s").alias("_hi"))
+    p = probes.select(*keys, seq, at).distinct().withColumn("_ps", _pos(seq, direction))
+    cand = p.join(summary, keys).where((F.col("_min_a") <= F.col(at)) & (F.col("_lo") < F.col("_ps")))
+    picks = cand.groupBy(*keys, seq, at, "_ps").agg(
+        F.max("_slice").alias("_first"),
+        F.max(F.when(F.col("_hi") < F.col("_ps"), F.col("_slice"))).alias("_second"),
+    )
+    found = []
+    for pick in ("_first", "_second"):
+        hit = (
+            picks.join(base.withColumnRenamed("_slice", pick), [*keys, pick])
+            .where((F.col("_s") < F.col("_ps")) & (F.col("_a") <= F.col(at)))
+            .groupBy(*keys, seq, at)
+            .agg(F.max("_s").alias(pick + "_hit"))
+        )
+        found.append(hit)
+    both = picks.select(*keys, seq, at).join(found[0], [*keys, seq, at], "left").join(found[1], [*keys, seq, at], "left")
+    best = both.select(
+        *keys, seq, at, F.coalesce(F.col("_first_hit"), F.col("_second_hit")).alias("_best")
+    ).withColumn(out, F.when(F.col("_best").isNotNull(), _back(F.col("_best"), direction))).drop("_best")
+    return probes.join(best, [*keys, seq, at], "left")

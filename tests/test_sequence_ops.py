@@ -74,3 +74,20 @@ def test_nearest_available(spark):
         after = [t2 for t2, a2 in same if t2 > t and a2 <= a]
         assert got_prev[(k, t)] == (max(before) if before else None)
         assert got_next[(k, t)] == (min(after) if after else None)
+
+
+def test_nearest_available_at_probes(spark):
+    from feedkeeper.operators.availability import nearest_available_at
+
+    data = rows()
+    df = spark.createDataFrame(data, "k string, t timestamp, v int, a int")
+    rnd = random.Random(3)
+    probes = [(k, t, rnd.randint(1, 9)) for k, t, _, _ in data[::5]]
+    pdf = spark.createDataFrame(probes, "k string, t timestamp, at int")
+    for direction in ("prev", "next"):
+        got = {(r["k"], r["t"], r["at"]): r["x"] for r in nearest_available_at(pdf, df, ["k"], "t", "a", "at", "x", direction).collect()}
+        for k, t, at in probes:
+            same = [(t2, a2) for k2, t2, _, a2 in data if k2 == k and a2 <= at]
+            c = [t2 for t2, _ in same if (t2 < t if direction == "prev" else t2 > t)]
+            want = (max(c) if direction == "prev" else min(c)) if c else None
+            assert got[(k, t, at)] == want
