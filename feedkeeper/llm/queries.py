@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.llm.packing import pack
 from feedkeeper.llm.pieces import decode_pieces, encode_pieces
-from feedkeeper.llm.secrets import scan_secrets
+from feedkeeper.llm.secret_scan import scan_secrets
 from feedkeeper.llm.token_counts import count_tokens
 from feedkeeper.session import new_job_folder
 from feedkeeper.sources.tables import read_table
