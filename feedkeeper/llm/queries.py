@@ -11,20 +11,49 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkeeper.llm import quality
+from feedkeeper.llm.line_spread import remove_widespread_lines
+from feedkeeper.llm.near_duplicates import near_duplicates
+from feedkeeper.llm.near_vectors import near_vectors
 from feedkeeper.llm.packing import pack
 from feedkeeper.llm.pieces import decode_pieces, encode_pieces
 from feedkeeper.llm.secret_scan import scan_secrets
 from feedkeeper.llm.token_counts import count_tokens
-from feedkeeper.session import new_job_folder
+from feedkeeper.session import materialize, new_job_folder
 from feedkeeper.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
+QUALITY_AT_LEAST = 0.3
 
 
 def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose word shingles are alike by 0.75 or more, and the one of each to keep."""
+    return near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings of one label linked by a cosine of 0.98 or more."""
+    return near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def documents_without_widespread_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more sources repeat."""
+    return remove_widespread_lines(read_table(spark, base_dir, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document; a fifth of the documents, by a hash of the id, is never learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    measured = materialize(quality.measure_texts(read_table(spark, base_dir, "documents")))
+    labels = read_table(spark, base_dir, "labels").where(~held_out)
+    scored = quality.add_scores(measured, quality.fit_on(measured, labels, "quality"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_AT_LEAST).cast("int").alias("predicted"))
+
+
 def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, and spans as ``kind:start:end``."""
     found = scan_secrets(read_table(spark, base_dir, "documents"), new_job_folder(spark, "secret-ledger"))

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -128,3 +129,29 @@ def scan_secrets(
     spans = F.transform(F.array_sort(by_place), lambda x: F.struct(x.kind.alias("kind"), x.start.alias("start"), x.end.alias("end")))
     none = F.array().cast(FOUND)
     return contents.drop("text").join(hits, "sha256", "left").select("doc_id", "sha256", F.coalesce(spans, none).alias("found"))
+
+
+def redact_secrets(docs: DataFrame, ledger_folder: str, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+    """``docs`` with each secret in ``text_col`` replaced by its kind in brackets; overlapping ones by the first's.
+
+    All other columns and rows are kept as they are.
+    """
+    spark = docs.sparkSession
+    rows = docs.select(F.struct(docs["*"]).alias("row"), docs[text_col].alias("text")).withColumn("sha256", F.sha2("text", 256))
+    contents = rows.select("sha256", "text").withColumn("doc_id", F.col("sha256"))
+    found = scan_secrets(contents, ledger_folder, rules).where(F.size("found") > 0).select("sha256", "found").dropDuplicates(["sha256"])
+
+    @F.pandas_udf("string")
+    def redact(text: pd.Series, spans: pd.Series) -> pd.Series:
+        out = []
+        for t, these in zip(text, spans):
+            parts, at = [], 0
+            for s in [] if these is None else these:
+                if s["start"] >= at:
+                    parts += [t[at : s["start"]], f"[{s['kind']}]"]
+                at = max(at, s["end"])
+            out.append("".join([*parts, t[at:]]) if parts else t)
+        return pd.Series(out, dtype=object)
+
+    marked = rows.join(found, "sha256", "left").withColumn("text", F.when(F.col("found").isNull(), F.col("text")).otherwise(redact("text", "found")))
+    return marked.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

@@ -34,7 +34,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 POWERS = _powers(2 * TOGETHER)
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte's place of each word of ``data``, which begins and ends with a space."""
     up, down = POWERS if len(data) <= len(POWERS[0]) else _powers(len(data))
     edge = np.flatnonzero(np.diff(IS_SPACE[data]))
@@ -45,7 +45,7 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _sets(texts: list[bytes]) -> list[np.ndarray]:
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
-    words, places = _word_hashes(data)
+    words, places = word_hashes(data)
     text_starts = np.cumsum([1, *(len(t) + 1 for t in texts)])
     bounds = np.searchsorted(places, text_starts)
     # Joined in order by one polynomial; the runs that cross texts are never read.
