@@ -20,7 +20,9 @@ from feedkeeper.llm.batches import slices, texts_of
 from feedkeeper.llm.token_counts import load_tokenizer
 from feedkeeper.session import new_job_folder
 
-KEPT_WORDS = 300_000
+KEPT_WORDS = 700_000
+WORD_END = "</w>"
+PUNCTUATION = frozenset(".,;:!?")  # each stands apart from the letters before it
 
 
 class WordEncoder:
@@ -31,6 +33,9 @@ class WordEncoder:
         apart = [e.ids for e in self.tokenizer.encode_batch(["a b\nc", "a", "b", "c"], add_special_tokens=False)]
         if apart[0] != sum(apart[1:], []):
             raise ValueError("needs a tokenizer that drops white space")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.ends_word[[i for t, i in vocabulary.items() if t.endswith(WORD_END)]] = True
         self.kept_words = kept_words
         self.known: dict[str, bytes] = {}
 
@@ -41,10 +46,27 @@ class WordEncoder:
         if len(self.known) + len(new) > self.kept_words:
             self.known.clear()
             new = set().union(*split)
-        encoded = self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words: those of letters all in one text, told apart by the tokens that end words."""
+        new, dotted = {w for w in new if "İ" not in w}, [w for w in new if "İ" in w]  # gets a mark of its own in lower case
+        plain = {w for w in new if w.isalpha()}
+        stopped = [w for w in new.difference(plain) if w[-1:] in PUNCTUATION and w[:-1].isalpha()]
+        other = [*dotted, *(new.difference(plain, stopped) | {w[-1] for w in stopped})]
+        letters = list(plain.union(w[:-1] for w in stopped).difference(self.known))
+        ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+        if len(ends) == len(letters):
+            ends = ends.tolist()
+            self.known.update(zip(letters, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends))))
+        else:  # some letters are none to the tokenizer
+            other += letters
+        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, encoded))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in stopped)
+
 
 @lru_cache(2)
 def encoder(path: str) -> WordEncoder:
