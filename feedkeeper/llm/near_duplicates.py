@@ -8,8 +8,8 @@ without leaving a pair out:
 * documents with equal sets are one;
 * similar documents share many retained values, so a document is listed only under its rarest ones:
   enough of them that two similar documents must meet (prefix filtering);
-* documents are first linked to one centre of a list each. Only pairs of a list that are not yet
-  connected are compared after that.
+* documents are first compared with a few centres of their lists, for ``ROUNDS`` rounds. Only pairs
+  of a list that are still not connected are all compared after that.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ SKETCH = 32
 SHARED = 12
 # Up to this size, both sets of a similar pair fit their sketches, and bounds are exact.
 COMPLETE = SKETCH * PERCENT // 100
+ROUNDS, CENTRES, BEST = 3, 8, 2
 
 
 def sketches(texts: DataFrame) -> DataFrame:
@@ -88,12 +89,28 @@ def alike_in_size(x, y):
 
 
 def estimated_alike(pairs: DataFrame, reps: DataFrame) -> DataFrame:
-    """Drop pairs of which too few values of the union's sketch lie in both."""
+    """The pairs with enough values of the union's sketch in both, and that number (``both``)."""
     for side in ("a", "b"):
         pairs = pairs.join(reps.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     both = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
-    return pairs.where(both >= F.least(F.lit(SHARED), F.ceil(F.size(union) * PERCENT / 100))).select("a", "b")
+    counted = pairs.select("a", "b", both.alias("both"), F.size(union).alias("of"))
+    return counted.where(F.col("both") >= F.least(F.lit(SHARED), F.ceil(F.col("of") * PERCENT / 100))).select("a", "b", "both")
+
+
+def likeliest_centres(placed: DataFrame, reps: DataFrame, number: int) -> DataFrame:
+    """Pairs ``a, b`` of each document in ``placed`` with the centres it seems most like.
+
+    Each list has another centre in each round, picked by a hash; a document looks at ``CENTRES`` of
+    those outside its group and is paired with the ``BEST``.
+    """
+    pick = F.xxhash64("id", "value", F.lit(number))
+    centres = placed.groupBy("value").agg(F.min(F.struct(pick.alias("pick"), "id", "n", "group")).alias("c"))
+    seen = placed.join(centres, "value").where((F.col("group") != F.col("c.group")) & alike_in_size(F.col("n"), F.col("c.n")))
+    few = seen.groupBy("id").agg(F.slice(F.array_sort(F.collect_set("c.id")), 1, CENTRES).alias("some"))
+    pairs = few.select(F.col("id").alias("b"), F.explode("some").alias("a"))
+    best = estimated_alike(pairs, reps).groupBy("b").agg(F.slice(F.sort_array(F.collect_list(F.struct("both", "a")), False), 1, BEST).alias("best"))
+    return best.select("b", F.explode("best").alias("x")).select(F.col("x.a").alias("a"), "b")
 
 
 @F.pandas_udf(BinaryType())
@@ -138,21 +155,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts.join(listed.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]).write.parquet(folder)
     likely = spark.read.parquet(folder)
 
-    # Link each document with the centre (least id) that most of its lists have.
-    centres = listed.groupBy("value").agg(F.min(F.struct("id", "n")).alias("c"))
-    near = (
-        listed.join(centres, "value")
-        .where((F.col("id") != F.col("c.id")) & alike_in_size(F.col("n"), F.col("c.n")))
-        .groupBy("id", F.col("c.id").alias("a"))
-        .agg(F.count("*").alias("lists"))
-        .groupBy(F.col("id").alias("b"))
-        .agg(F.max_by("a", F.struct("lists", -F.col("a"))).alias("a"))
-    )
-    links = materialize(verified(estimated_alike(near.select("a", "b"), reps), likely))
+    placed, links = materialize(listed.withColumn("group", F.col("id"))), None
+    for number in range(ROUNDS):
+        new = verified(likeliest_centres(placed, reps, number), likely)
+        links = materialize(new if links is None else links.union(new))
+        groups = connected_components(links)
+        placed = materialize(listed.join(groups, "id", "left").select("id", "n", "value", F.coalesce("component", "id").alias("group")))
 
-    # Then compare what shares a list and is not connected yet; most of a list is, in its main group.
-    groups = connected_components(links)
-    placed = materialize(listed.join(groups, "id", "left").select("value", "id", "n", F.coalesce("component", "id").alias("group")))
+    # Then compare all that share a list and are not connected yet; most of a list is, in its main group.
     mains = (
         placed.groupBy("value", "group").agg(F.count("*").alias("size")).groupBy("value").agg(F.max_by("group", "size").alias("main"), F.count("*").alias("groups")).where("groups > 1")
     )
@@ -165,7 +175,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
         .distinct()
     )
-    more = verified(estimated_alike(rest, reps), likely)
+    more = verified(estimated_alike(rest, reps).select("a", "b"), likely)
     groups = connected_components(links.union(more))
 
     of_set = same.join(groups, "id", "left").select("n_shingles", "set_a", "set_b", F.coalesce("component", "id").alias("component"))

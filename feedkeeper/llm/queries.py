@@ -17,6 +17,7 @@ from feedkeeper.llm.near_duplicates import near_duplicates
 from feedkeeper.llm.near_vectors import near_vectors
 from feedkeeper.llm.packing import pack
 from feedkeeper.llm.pieces import decode_pieces, encode_pieces
+from feedkeeper.llm.repeats import remove_repeats
 from feedkeeper.llm.secret_scan import scan_secrets
 from feedkeeper.llm.token_counts import count_tokens
 from feedkeeper.session import materialize, new_job_folder
@@ -87,3 +88,10 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document when each byte in a string of 200 bytes that occurs twice is removed."""
+    cut = remove_repeats(read_table(spark, base_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x.end - x.start)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,7 +21,7 @@ LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint64
 BYTE_VALUES = mix(LOWER + np.uint64(1))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``BASE`` and of its inverse, modulo 2**64."""
     out = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
@@ -31,12 +31,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(out)
 
 
-POWERS = _powers(2 * TOGETHER)
+POWERS = powers(2 * TOGETHER)
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte's place of each word of ``data``, which begins and ends with a space."""
-    up, down = POWERS if len(data) <= len(POWERS[0]) else _powers(len(data))
+    up, down = POWERS if len(data) <= len(POWERS[0]) else powers(len(data))
     edge = np.flatnonzero(np.diff(IS_SPACE[data]))
     starts, ends = edge[::2] + 1, edge[1::2] + 1
     sums = np.cumsum(BYTE_VALUES[data] * up[: len(data)])
