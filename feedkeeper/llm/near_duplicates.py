@@ -8,12 +8,16 @@ without leaving a pair out:
 * documents with equal sets are one;
 * similar documents share many retained values, so a document is listed only under its rarest ones:
   enough of them that two similar documents must meet (prefix filtering);
-* documents are first compared with a few centres of their lists, for ``ROUNDS`` rounds. Only pairs
-  of a list that are still not connected are all compared after that.
+* documents are first compared with a few centres of their lists, for ``ROUNDS`` rounds;
+* documents that seem alike form families. Those of a family that are still not connected to its
+  main group are compared with the whole family, block against block, without listing pairs;
+* pairs that share a list but neither a family nor a group are compared last.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType
 
-from feedkeeper.llm.batches import list_array, map_texts, texts_of
+from feedkeeper.llm.batches import list_array, map_texts, sorted_runs, texts_of
 from feedkeeper.llm.components import connected_components
 from feedkeeper.llm.shingles import mix, shingle_sets
 from feedkeeper.session import materialize, new_job_folder
@@ -32,7 +36,8 @@ SKETCH = 32
 SHARED = 12
 # Up to this size, both sets of a similar pair fit their sketches, and bounds are exact.
 COMPLETE = SKETCH * PERCENT // 100
-ROUNDS, CENTRES, BEST = 3, 8, 2
+ROUNDS, CENTRES, BEST = 2, 8, 2
+BLOCK = 512
 
 
 def sketches(texts: DataFrame) -> DataFrame:
@@ -62,11 +67,11 @@ def sketches(texts: DataFrame) -> DataFrame:
 
 
 def rare_values(reps: DataFrame) -> DataFrame:
-    """``id, n, value``: the retained values under which each of ``reps`` (``id, n, sketch``) is listed.
+    """``id, n, common, value``: the retained values under which each of ``reps`` (``id, n, sketch``) is listed.
 
     A sketch's values are ordered by how many documents retain them. Two sketches that share at
     least ``shared`` values also share one of the first ``size - shared + 1``; values that only one
-    document retains need no list.
+    document retains need no list. ``common``: how many of the document's values others retain too.
     """
     entries = reps.select("id", "n", F.explode("sketch").alias("value"))
     common = entries.groupBy("value").agg(F.count("*").alias("held_by")).where("held_by > 1")
@@ -79,8 +84,8 @@ def rare_values(reps: DataFrame) -> DataFrame:
         .where(F.size("values") >= shared)
     )
     alone = size - F.size("values")
-    return lists.select("id", "n", F.explode(F.slice("values", F.lit(1), (size - shared + 1 - alone).cast("int"))).alias("x")).select(
-        "id", "n", F.col("x.value").alias("value")
+    return lists.select("id", "n", F.size("values").alias("common"), F.explode(F.slice("values", F.lit(1), (size - shared + 1 - alone).cast("int"))).alias("x")).select(
+        "id", "n", "common", F.col("x.value").alias("value")
     )
 
 
@@ -101,11 +106,12 @@ def estimated_alike(pairs: DataFrame, reps: DataFrame) -> DataFrame:
 def likeliest_centres(placed: DataFrame, reps: DataFrame, number: int) -> DataFrame:
     """Pairs ``a, b`` of each document in ``placed`` with the centres it seems most like.
 
-    Each list has another centre in each round, picked by a hash; a document looks at ``CENTRES`` of
-    those outside its group and is paired with the ``BEST``.
+    At first a list's centre is its document with the fewest values of its own, which edited copies
+    are most like; then another one in each round, picked by a hash. A document looks at ``CENTRES``
+    of those outside its group and is paired with the ``BEST``.
     """
-    pick = F.xxhash64("id", "value", F.lit(number))
-    centres = placed.groupBy("value").agg(F.min(F.struct(pick.alias("pick"), "id", "n", "group")).alias("c"))
+    pick = F.xxhash64("id", "value", F.lit(number)) if number else F.struct("common", -F.col("id"))
+    centres = placed.groupBy("value").agg(F.max(F.struct(pick.alias("pick"), "id", "n", "group")).alias("c"))
     seen = placed.join(centres, "value").where((F.col("group") != F.col("c.group")) & alike_in_size(F.col("n"), F.col("c.n")))
     few = seen.groupBy("id").agg(F.slice(F.array_sort(F.collect_set("c.id")), 1, CENTRES).alias("some"))
     pairs = few.select(F.col("id").alias("b"), F.explode("some").alias("a"))
@@ -128,6 +134,49 @@ def similar(one: pd.Series, text: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
+def family_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar pairs that connect groups of one family; ``members``: ``id, family, group``.
+
+    Documents outside a family's main group are compared with all its documents. One pair is
+    returned for each document and group that it is similar to.
+    """
+    sizes = members.groupBy("family", "group").agg(F.count("*").alias("size"))
+    families = sizes.groupBy("family").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.sum("size").alias("all"), F.max("size").alias("most"))
+    blocks = families.where("all > most").select(
+        "family", "main", F.ceil(F.col("all") / BLOCK).alias("blocks"), F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("outside")
+    )
+    sets = members.join(blocks, "family").join(texts.withColumnRenamed("doc_id", "id"), "id").withColumn("set", full_set("text"))
+    columns = ["family", "id", "group", "set"]
+    own = lambda n: F.pmod(F.xxhash64("id"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    base = sets.select(*columns, F.lit(0).alias("asks"), own("blocks").alias("block"), every("outside").alias("by"))
+    asking = sets.where("group != main").select(*columns, F.lit(1).alias("asks"), every("blocks").alias("block"), own("outside").alias("by"))
+    keys = ["family", "block", "by"]
+    together = base.union(asking).repartition(*keys).sortWithinPartitions(*keys, "asks")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in sorted_runs(batches, keys):
+            asks, ids, group = (part[c].to_numpy() for c in ("asks", "id", "group"))
+            sets = [np.frombuffer(x, np.uint64) for x in part["set"].to_pylist()]
+            n = int((asks == 0).sum())
+            if not 0 < n < len(sets):
+                continue
+            sizes = np.array(list(map(len, sets)))
+            flat, starts = np.concatenate(sets[:n]), np.cumsum(sizes[:n]) - sizes[:n]
+            a, b = [], []
+            for i in range(n, len(sets)):
+                at = np.minimum(np.searchsorted(sets[i], flat), sizes[i] - 1)
+                both = np.add.reduceat(sets[i][at] == flat, starts, dtype=np.int64)
+                alike = np.flatnonzero((100 * both >= PERCENT * (sizes[:n] + sizes[i] - both)) & (group[:n] != group[i]))
+                alike = alike[np.unique(group[alike], return_index=True)[1]]
+                a += [ids[i]] * len(alike)
+                b += ids[alike].tolist()
+            if a:
+                yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return together.mapInArrow(compare, "a long, b long")
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a, b``) whose full sets are similar."""
     sets = pairs.join(texts.withColumnRenamed("doc_id", "a"), "a").select("a", "b", full_set("text").alias("set"))
@@ -155,24 +204,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts.join(listed.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]).write.parquet(folder)
     likely = spark.read.parquet(folder)
 
-    placed, links = materialize(listed.withColumn("group", F.col("id"))), None
+    documents = listed.select("id").distinct()
+    placed, links, close = listed.withColumn("group", F.col("id")), None, None
     for number in range(ROUNDS):
-        new = verified(likeliest_centres(placed, reps, number), likely)
+        seem = materialize(likeliest_centres(placed, reps, number))
+        new = verified(seem.select("a", "b"), likely)
+        close = seem if close is None else close.union(seem)
         links = materialize(new if links is None else links.union(new))
         groups = connected_components(links)
-        placed = materialize(listed.join(groups, "id", "left").select("id", "n", "value", F.coalesce("component", "id").alias("group")))
-
-    # Then compare all that share a list and are not connected yet; most of a list is, in its main group.
-    mains = (
-        placed.groupBy("value", "group").agg(F.count("*").alias("size")).groupBy("value").agg(F.max_by("group", "size").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    )
-    open_lists = placed.join(mains.select("value", "main"), "value")
-    one = open_lists.where("group != main").select("value", F.col("id").alias("x"), F.col("n").alias("n_x"), F.col("group").alias("group_x"))
+        placed = materialize(listed.join(groups, "id", "left").select(listed["*"], F.coalesce("component", "id").alias("group")))
+
+    families = connected_components(close).withColumnRenamed("component", "family")
+    members = materialize(documents.join(families, "id").join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("group")))
+    links = materialize(links.union(family_links(members, likely)))
+    groups = connected_components(links)
+    placed = listed.join(groups, "id", "left").join(families, "id", "left")
+    placed = materialize(placed.select("id", "n", "value", F.coalesce("component", "id").alias("group"), F.coalesce("family", "id").alias("family")))
+
+    # Most of a list is in its main family.
+    mains = placed.groupBy("value", "family").agg(F.count("*").alias("size")).groupBy("value").agg(F.max_by("family", "size").alias("main"), F.count("*").alias("families"))
+    open_lists = placed.join(mains.where("families > 1").select("value", "main"), "value")
+    one = open_lists.where("family != main").select("value", "main", *(F.col(c).alias(f"{c}_x") for c in ("id", "n", "group", "family")))
     rest = (
-        one.join(open_lists, "value")
-        .where((F.col("group_x") != F.col("group")) & ((F.col("group") == F.col("main")) | (F.col("x") < F.col("id"))))
+        one.join(open_lists.drop("main"), "value")
+        .where((F.col("family_x") != F.col("family")) & (F.col("group_x") != F.col("group")) & ((F.col("family") == F.col("main")) | (F.col("id_x") < F.col("id"))))
         .where(alike_in_size(F.col("n"), F.col("n_x")))
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
+        .select(F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b"))
         .distinct()
     )
     more = verified(estimated_alike(rest, reps).select("a", "b"), likely)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedkeeper.llm.batches import sorted_runs
 from feedkeeper.llm.components import connected_components
 from feedkeeper.llm.order_fingerprints import mix
 from feedkeeper.session import materialize
@@ -136,7 +137,7 @@ def near_vectors(
     groups = met.join(distinct, "id").repartition("bucket", "lo", "hi").sortWithinPartitions("bucket", "lo", "hi", "own")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _runs(batches, ["bucket", "lo", "hi"]):
+        for group in sorted_runs(batches, ["bucket", "lo", "hi"]):
             x, sizes = _rows(group["vector"])
             label = group["label"].to_numpy() + (sizes << 32)
             links, first = _compare(group["bucket"][0].as_py(), group["own"].to_numpy(), label, _unit(x, sizes, sizes > 0), group["copies"].to_numpy(), least)
@@ -164,26 +165,3 @@ def _unit(x: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
     x = x[np.repeat(own, sizes)].reshape(int(own.sum()), -1)
     x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
-
-
-def _runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The runs of rows with equal ``keys`` in sorted batches, as tables of one chunk."""
-    held: list[pa.RecordBatch] = []
-    key = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = np.column_stack([batch[k].to_numpy() for k in keys])
-        cuts = [0, *(np.flatnonzero((columns[1:] != columns[:-1]).any(axis=1)) + 1).tolist(), batch.num_rows]
-        for start, end in zip(cuts, cuts[1:]):
-            if held and tuple(columns[start]) != key:
-                yield _joined(held)
-                held = []
-            key = tuple(columns[start])
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield _joined(held)
-
-
-def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    return parts[0] if len(parts) == 1 else pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
