@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedkeeper.constants import ISO_INSTANT_PATTERN
 
 _NON_FINITE_TOKEN = r"(NaN|Infinity)"
+_LINE_END = "end of line"
 
 
 def blank(payload: Column) -> Column:
@@ -24,23 +25,27 @@ def blank(payload: Column) -> Column:
 def parse_line(payload: Column) -> Column:
     """The line as a VARIANT, or null when it is not valid JSON.
 
+    The parser stops after the first value, so the line is read as the first of two array
+    elements: anything that follows the line's own value breaks the array or moves its end.
     Strict parsing first. Only lines that fail it and carry a non-finite token are re-read
-    leniently, and only when the trimmed line is a braced object, so truncated text and
-    trailing junk stay malformed.
+    leniently, and only when the trimmed line is a braced object.
     """
-    strict = F.try_parse_json(payload)
+    framed = F.concat(F.lit("["), payload, F.lit(f',"{_LINE_END}"]'))
+    strict = F.try_parse_json(framed)
     lenient = F.when(
         strict.isNull()
         & payload.rlike(_NON_FINITE_TOKEN)
         & F.trim(payload).startswith("{")
         & F.trim(payload).endswith("}"),
         F.from_json(
-            payload,
+            framed,
             "variant",
             {"allowSingleQuotes": "false", "allowNumericLeadingZeros": "false", "allowUnquotedFieldNames": "false"},
         ),
     )
-    return F.coalesce(strict, lenient)
+    both = F.coalesce(strict, lenient)
+    whole = F.try_variant_get(both, "$[1]", "string") == _LINE_END
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def kind(value: Column) -> Column:
@@ -54,8 +59,10 @@ def is_object(parsed: Column) -> Column:
 
 
 def member(parsed: Column, name: str) -> Column:
-    """A top-level member as a VARIANT (SQL null when absent). Names compare exactly."""
-    return F.try_variant_get(parsed, f"$.{name}", "variant")
+    """A top-level member as a VARIANT (SQL null when absent). Names compare exactly; any name will do."""
+    if "'" in name:
+        return F.try_element_at(F.try_variant_get(parsed, "$", "map<string,variant>"), F.lit(name))
+    return F.try_variant_get(parsed, f"$['{name}']", "variant")
 
 
 def is_number_kind(k: Column) -> Column:

@@ -14,7 +14,13 @@ def hourly_counts_with_gaps(events: DataFrame, ts: str = "order_date") -> DataFr
     """Events per UTC hour of ``ts`` over the whole span, zero-filled."""
     per = events.groupBy(F.date_trunc("hour", ts).alias("hour")).agg(F.count(F.lit(1)).alias("events"))
     span = per.agg(F.min("hour").alias("_a"), F.max("hour").alias("_b"))
-    grid = span.select(F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    # Day by day, then hour by hour: one stray date far in the past makes no huge array.
+    days = span.select("_a", "_b", F.explode(F.sequence(F.to_date("_a"), F.to_date("_b"))).alias("day"))
+    hours = F.sequence(F.lit(0), F.lit(23))
+    grid = days.select("_a", "_b", "day", F.explode(hours).alias("h")).select(
+        "_a", "_b", F.timestamp_add("HOUR", F.col("h"), F.col("day").cast("timestamp")).alias("hour")
+    )
+    grid = grid.where(F.col("hour").between(F.col("_a"), F.col("_b"))).select("hour")
     return grid.join(per, "hour", "left").fillna(0, ["events"])
 
 
@@ -31,7 +37,7 @@ def volume_anomalies(events: DataFrame, threshold: float = 3.0, min_weeks: int =
         F.count(F.lit(1)).alias("_n"), F.sum("events").alias("_s"), F.sum(F.col("events") * F.col("events")).alias("_ss")
     )
     j = h.join(how, "hour_of_week")
-    n = F.col("_n") - 1
+    n = F.when(F.col("_n") > 1, F.col("_n") - 1)  # null, as all that follows, without other weeks
     s = F.col("_s") - F.col("events")
     ss = F.col("_ss") - F.col("events") * F.col("events")
     mean = s / n
@@ -56,17 +62,14 @@ def next_day_forecast(events: DataFrame, window_days: int = 7, alpha: float = 0.
     """
     per = events.groupBy("item_name", F.to_date("order_date").alias("day")).agg(F.count(F.lit(1)).alias("events"))
     last_day = per.agg(F.max("day")).first()[0]
-    first = per.groupBy("item_name").agg(F.min("day").alias("_first"))
-    grid = first.select(
-        "item_name", F.explode(F.sequence("_first", F.lit(last_day))).alias("day")
-    )
-    full = grid.join(per, ["item_name", "day"], "left").fillna(0, ["events"])
     target = F.date_add(F.lit(last_day), 1)
-    recent = full.where(F.col("day") > F.date_sub(F.lit(last_day), window_days))
-    mean = recent.groupBy("item_name").agg(
-        (F.sum("events") / F.lit(float(window_days))).alias("recent_mean"),
-        F.max(F.when(F.col("day") == F.lit(last_day), F.col("events"))).alias("last_day_events"),
-        F.max(F.when(F.col("day") == F.date_sub(target, 7), F.col("events"))).alias("same_weekday_last_week"),
+    week_ago = F.date_sub(target, 7)
+    on = lambda day: F.coalesce(F.sum(F.when(F.col("day") == day, F.col("events"))), F.lit(0))
+    recent = F.sum(F.when(F.col("day") > F.date_sub(F.lit(last_day), window_days), F.col("events")))
+    mean = per.groupBy("item_name").agg(
+        (F.coalesce(recent, F.lit(0)) / F.lit(float(window_days))).alias("recent_mean"),
+        on(F.lit(last_day)).alias("last_day_events"),
+        F.when(F.min("day") <= week_ago, on(week_ago)).alias("same_weekday_last_week"),
     )
     blend = F.lit(alpha) * F.col("recent_mean") + F.lit(1 - alpha) * F.coalesce(
         F.col("same_weekday_last_week").cast("double"), F.col("recent_mean")

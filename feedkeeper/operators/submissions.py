@@ -82,6 +82,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return computed_once(out.drop("_v", *[f"_m_{n}" for n in fields], *[f"k_{n}" for n in later]))
 
 
+def later_fields(payload: Column) -> Column:
+    """JSON text of all fields of a line beyond the order's own seven; null without any."""
+    every = F.try_variant_get(J.parse_line(payload), "$", "map<string,variant>")
+    later = F.map_filter(every, lambda name, _: ~name.isin(C.ORDER_FIELDS))
+    return F.when(F.size(later) > 0, F.to_json(later))
+
+
 def classify_submissions(subs: DataFrame, as_of: datetime | str | Column) -> DataFrame:
     """Add ``rejection_reason``: the first failing rule in order, or null when accepted."""
     return computed_once(subs.withColumn("rejection_reason", R.classify(R.clock(as_of))))

@@ -524,21 +524,14 @@ def tables_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate and modelled
 
+TRACKED_ITEMS = 16_384
+
 
 def approx_distinct_customers_daily(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
-    """Distinct customers with an event per order day: a HyperLogLog++ sketch per day (1%
-    relative standard error), replaced by an exact count for days whose estimate is small."""
+    """Distinct customers with an event per order day, by a HyperLogLog sketch of 16,384 registers:
+    exact for small days, a relative standard error below 1% for large ones."""
     ev = _feed(spark, base_dir, as_of).events.select(F.to_date("order_date").alias("day"), "customer_id")
-    est = ev.groupBy("day").agg(F.approx_count_distinct("customer_id", 0.01).alias("_est"))
-    small = est.where(F.col("_est") <= 200).select("day")
-    exact = (
-        ev.join(small, "day", "left_semi").select("day", "customer_id").distinct().groupBy("day").agg(
-            F.count(F.lit(1)).alias("_exact")
-        )
-    )
-    return est.join(exact, "day", "left").select(
-        "day", F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("customers")
-    )
+    return ev.groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 14)).alias("customers"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
@@ -553,10 +546,11 @@ def approx_order_value_quantiles(spark: SparkSession, base_dir: str, as_of: AsOf
 
 
 def approx_top_items(spark: SparkSession, base_dir: str, n: int = 20, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
-    """The items with most events. Per-task partial counts hold one entry per item (the item
-    list, not the events), and the ordered limit keeps ``n`` rows per task."""
+    """The items with most events, from a frequent-items sketch of fixed size (``TRACKED_ITEMS``
+    counters); counts are exact while there are no more items than that."""
     ev = _feed(spark, base_dir, as_of).events
-    counts = ev.groupBy("item_name").agg(F.count(F.lit(1)).alias("est_events"))
+    found = ev.agg(F.expr(f"approx_top_k(item_name, {10 * n}, {TRACKED_ITEMS})").alias("top")).select(F.explode("top").alias("x"))
+    counts = found.select(F.col("x.item").alias("item_name"), F.col("x.count").alias("est_events"))
     return RP.top_n(counts, "est_events", "item_name", n, "item_rank").select("item_rank", "item_name", "est_events")
 
 

@@ -23,7 +23,7 @@ def build_session(master: str = "local[*]", app_name: str = "feedkeeper", **conf
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", os.environ.get("FEEDKEEPER_DRIVER_MEMORY", "16g"))
+        .config("spark.driver.memory", os.environ.get("FEEDKEEPER_DRIVER_MEMORY", "8g"))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -52,6 +52,8 @@ def storage_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="feedkeeper-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -12,14 +12,13 @@ import pytest
 from feedkeeper.operators import submissions as S
 from feedkeeper.functions.rules import clock
 
-AS_OF = "2026-07-25T15:00:00Z"
-BASE = '"order_id":"ORD-1","customer_id":"CUST-1","item_name":"Widget A","unit_price":12.50,"order_date":"2026-07-25T14:00:00Z","created_time":"2026-07-25T14:00:00Z"'
+AS_OF = "2031-02-03T18:30:00Z"
 
 
 def line(**over) -> str:
     fields = {
-        "order_id": '"ORD-1"', "customer_id": '"CUST-1"', "item_name": '"Widget A"', "quantity": "2",
-        "unit_price": "12.50", "order_date": '"2026-07-25T14:00:00Z"', "created_time": '"2026-07-25T14:00:00Z"',
+        "order_id": '"T-77"', "customer_id": '"buyer 5"', "item_name": '"Oak shelf"', "quantity": "4",
+        "unit_price": "31.9", "order_date": '"2031-02-01T08:15:00Z"', "created_time": '"2031-02-01T08:16:40Z"',
     }
     for k, v in over.items():
         if v is None:
@@ -31,44 +30,52 @@ def line(**over) -> str:
 
 CASES = [
     (line(), None),
-    (line(customer_id="null"), "missing_required_field"),
-    (line(quantity="0"), "invalid_quantity"),
-    (line(quantity="2.5"), "invalid_quantity"),
-    (line(unit_price="-5.00"), "invalid_amount"),
-    (line(order_date='"2099-01-01T00:00:00Z"'), "future_order_date"),
-    (line(item_name='""'), "missing_required_field"),
-    (line(item_name=None), "missing_required_field"),
-    (line(item_name='" "'), None),
-    (line(quantity="2.0"), "invalid_quantity"),
-    (line(quantity='"2"'), "invalid_quantity"),
-    (line(quantity="true"), "invalid_quantity"),
-    (line(quantity="-1", unit_price="-5"), "invalid_quantity"),
-    (line(customer_id="null", quantity="0"), "missing_required_field"),
-    (line(unit_price="0"), "invalid_amount"),
-    (line(order_date='"2026-07-25T15:00:00Z"'), None),
-    (line(order_date='"<<order_date>>"'), "future_order_date"),
-    (line(order_date='"${order_date}"'), "invalid_order_date"),
-    (line(order_date='"07/25/2026"'), "invalid_order_date"),
-    (line(order_date='"2026-07-25T09:00:00-05:00"'), None),
-    (line(order_date='"2026-07-25T14:00:00.123Z"'), None),
-    (line(created_time="null"), "invalid_sequence"),
-    (line(created_time="1772744528"), "invalid_sequence"),
-    (line(created_time=None), "invalid_sequence"),
-    (line(unit_price='"abc"'), "invalid_amount"),
+    # All six fields must be there, not null and not empty.
+    (line(order_id='""'), "missing_required_field"),
+    (line(unit_price="null"), "missing_required_field"),
+    (line(order_date=None), "missing_required_field"),
+    (line(customer_id='"  "'), None),
+    (line(order_id="8150"), None),
+    # The quantity is a JSON integer from 1.
+    (line(quantity="-7"), "invalid_quantity"),
+    (line(quantity="4.0"), "invalid_quantity"),
+    (line(quantity='"4"'), "invalid_quantity"),
+    (line(quantity="false"), "invalid_quantity"),
+    # The price is a finite JSON number above 0.
+    (line(unit_price="0.0"), "invalid_amount"),
+    (line(unit_price='"31.9"'), "invalid_amount"),
     (line(unit_price="NaN"), "invalid_amount"),
-    (line(unit_price="Infinity"), "invalid_amount"),
-    ('{"order_id":"ORD-1","customer_id":"CUST-1"', "missing_required_field"),
-    ("[1,2,3]", "missing_required_field"),
-    ('"just text"', "missing_required_field"),
-    (line(order_id="123"), None),
-    (line(quantity="3", unit_price="1e1"), None),
+    (line(unit_price="-Infinity"), "invalid_amount"),
+    (line(unit_price="2e-3"), None),
+    # Dates compare as text with the clock, then must have the ISO form.
+    (line(order_date='"2031-02-03T18:30:00Z"'), None),
+    (line(order_date='"2031-02-03T18:30:01Z"'), "future_order_date"),
+    (line(order_date='"soon"'), "future_order_date"),
+    (line(order_date='"03.02.2031"'), "invalid_order_date"),
+    (line(order_date='"2031-02-01T23:15:00.5+02:00"'), None),
+    (line(created_time="1927000000"), "invalid_sequence"),
+    (line(created_time=None), "invalid_sequence"),
+    # The first rule that fails counts.
+    (line(item_name="null", quantity="0", unit_price="-1"), "missing_required_field"),
+    (line(quantity="0", unit_price="-1"), "invalid_quantity"),
+    # Only one whole JSON object is a submission.
+    (line()[:-9], "missing_required_field"),
+    ("[" + line() + "]", "missing_required_field"),
+    ("17", "missing_required_field"),
+    (line() + " junk", "missing_required_field"),
+    (line() + line(), "missing_required_field"),
+    (line() + "," + line(), "missing_required_field"),
+    (line() + "}", "missing_required_field"),
+    (line() + "] }", "missing_required_field"),
+    (line(unit_price="NaN") + "}", "missing_required_field"),
+    ("  " + line() + " \t", None),
 ]
 
 
 @pytest.mark.parametrize("payload,reason", CASES)
 def test_rule_cases(spark, payload, reason):
     df = spark.createDataFrame(
-        [("f", payload, dt.datetime(2026, 7, 25, 15), "api")], "file_path string, payload string, landed_at timestamp, channel string"
+        [("f", payload, dt.datetime(2031, 2, 3, 18, 30), "api")], "file_path string, payload string, landed_at timestamp, channel string"
     )
     out = S.classify_submissions(S.parse_submissions(df), clock(AS_OF)).collect()
     assert len(out) == 1
