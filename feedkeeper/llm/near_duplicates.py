@@ -8,7 +8,7 @@ without leaving a pair out:
 * documents with equal sets are one;
 * similar documents share many retained values, so a document is listed only under its rarest ones:
   enough of them that two similar documents must meet (prefix filtering);
-* documents are first compared with a few centres of their lists, for ``ROUNDS`` rounds;
+* documents are first compared with a few centres of their lists;
 * documents that seem alike form families. Those of a family that are still not connected to its
   main group are compared with the whole family, block against block, without listing pairs;
 * pairs that share a list but neither a family nor a group are compared last.
@@ -36,7 +36,7 @@ SKETCH = 32
 SHARED = 12
 # Up to this size, both sets of a similar pair fit their sketches, and bounds are exact.
 COMPLETE = SKETCH * PERCENT // 100
-ROUNDS, CENTRES, BEST = 2, 8, 2
+CENTRES, BEST = 8, 2
 BLOCK = 512
 
 
@@ -103,16 +103,15 @@ def estimated_alike(pairs: DataFrame, reps: DataFrame) -> DataFrame:
     return counted.where(F.col("both") >= F.least(F.lit(SHARED), F.ceil(F.col("of") * PERCENT / 100))).select("a", "b", "both")
 
 
-def likeliest_centres(placed: DataFrame, reps: DataFrame, number: int) -> DataFrame:
-    """Pairs ``a, b`` of each document in ``placed`` with the centres it seems most like.
+def likeliest_centres(listed: DataFrame, reps: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each document in ``listed`` with the centres it seems most like.
 
-    At first a list's centre is its document with the fewest values of its own, which edited copies
-    are most like; then another one in each round, picked by a hash. A document looks at ``CENTRES``
-    of those outside its group and is paired with the ``BEST``.
+    A list's centre is its document with the fewest values of its own, which edited copies are most
+    like. A document looks at up to ``CENTRES`` and is paired with the ``BEST``; what these miss is
+    compared later.
     """
-    pick = F.xxhash64("id", "value", F.lit(number)) if number else F.struct("common", -F.col("id"))
-    centres = placed.groupBy("value").agg(F.max(F.struct(pick.alias("pick"), "id", "n", "group")).alias("c"))
-    seen = placed.join(centres, "value").where((F.col("group") != F.col("c.group")) & alike_in_size(F.col("n"), F.col("c.n")))
+    centres = listed.groupBy("value").agg(F.max(F.struct("common", (-F.col("id")).alias("first"), "id", "n")).alias("c"))
+    seen = listed.join(centres, "value").where((F.col("id") != F.col("c.id")) & alike_in_size(F.col("n"), F.col("c.n")))
     few = seen.groupBy("id").agg(F.slice(F.array_sort(F.collect_set("c.id")), 1, CENTRES).alias("some"))
     pairs = few.select(F.col("id").alias("b"), F.explode("some").alias("a"))
     best = estimated_alike(pairs, reps).groupBy("b").agg(F.slice(F.sort_array(F.collect_list(F.struct("both", "a")), False), 1, BEST).alias("best"))
@@ -205,19 +204,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     likely = spark.read.parquet(folder)
 
     documents = listed.select("id").distinct()
-    placed, links, close = listed.withColumn("group", F.col("id")), None, None
-    for number in range(ROUNDS):
-        seem = materialize(likeliest_centres(placed, reps, number))
-        new = verified(seem.select("a", "b"), likely)
-        close = seem if close is None else close.union(seem)
-        links = materialize(new if links is None else links.union(new))
-        groups = connected_components(links)
-        placed = materialize(listed.join(groups, "id", "left").select(listed["*"], F.coalesce("component", "id").alias("group")))
+    close = materialize(likeliest_centres(listed, reps))
+    links = materialize(verified(close, likely))
+    groups = connected_components(links)
 
     families = connected_components(close).withColumnRenamed("component", "family")
     members = materialize(documents.join(families, "id").join(groups, "id", "left").select("id", "family", F.coalesce("component", "id").alias("group")))
     links = materialize(links.union(family_links(members, likely)))
-    groups = connected_components(links)
     placed = listed.join(groups, "id", "left").join(families, "id", "left")
     placed = materialize(placed.select("id", "n", "value", F.coalesce("component", "id").alias("group"), F.coalesce("family", "id").alias("family")))
 
