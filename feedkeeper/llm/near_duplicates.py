@@ -2,7 +2,7 @@
 
 One hash function orders all shingles; the ``SKETCH`` least of a document are its sketch. Inverted
 lists of retained values bring documents together, sketches of unions estimate their similarity,
-and the full sets decide. Three things keep large groups of copies and common passages cheap
+and the full sets decide. These keep large groups of copies and common passages cheap
 without leaving a pair out:
 
 * documents with equal sets are one;
@@ -11,7 +11,8 @@ without leaving a pair out:
 * documents are first compared with a few centres of their lists, for ``ROUNDS`` rounds;
 * documents that seem alike form families. Those of a family that are still not connected to its
   main group are compared with the whole family, block against block, without listing pairs;
-* pairs that share a list but neither a family nor a group are compared last.
+* pairs that share a list but neither a family nor a group are compared last, by their sketches,
+  again block against block.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ SHARED = 12
 # Up to this size, both sets of a similar pair fit their sketches, and bounds are exact.
 COMPLETE = SKETCH * PERCENT // 100
 ROUNDS, CENTRES, BEST = 2, 8, 2
-BLOCK = 512
+BLOCK, SKETCH_BLOCK = 512, 4096
 
 
 def sketches(texts: DataFrame) -> DataFrame:
@@ -134,28 +135,38 @@ def similar(one: pd.Series, text: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
+def blocks_of(members: DataFrame, key: str, part: str, block: int) -> DataFrame:
+    """The main (largest) ``part`` of each ``key`` that has several, and how many blocks its rows and its outsiders need."""
+    sizes = members.groupBy(key, part).agg(F.count("*").alias("size"))
+    whole = sizes.groupBy(key).agg(F.max_by(part, F.struct("size", part)).alias("main"), F.sum("size").alias("all"), F.max("size").alias("most"))
+    return whole.where("all > most").select(key, "main", F.ceil(F.col("all") / block).alias("blocks"), F.ceil((F.col("all") - F.col("most")) / block).alias("outside"))
+
+
+def dealt_in_blocks(rows: DataFrame, key: str, part: str) -> DataFrame:
+    """``rows`` (with the columns of ``blocks_of``), so that each outsider (``asks`` = 1) meets all rows of its ``key``.
+
+    They meet in sorted runs of equal ``key, block, by``, one block of rows against one of outsiders.
+    """
+    own = lambda n: F.pmod(F.xxhash64("id"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = [c for c in rows.columns if c not in ("blocks", "outside")]
+    base = rows.select(*columns, F.lit(0).alias("asks"), own("blocks").alias("block"), every("outside").alias("by"))
+    asking = rows.where(F.col(part) != F.col("main")).select(*columns, F.lit(1).alias("asks"), every("blocks").alias("block"), own("outside").alias("by"))
+    return base.union(asking).repartition(key, "block", "by").sortWithinPartitions(key, "block", "by", "asks")
+
+
 def family_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Similar pairs that connect groups of one family; ``members``: ``id, family, group``.
 
     Documents outside a family's main group are compared with all its documents. One pair is
     returned for each document and group that it is similar to.
     """
-    sizes = members.groupBy("family", "group").agg(F.count("*").alias("size"))
-    families = sizes.groupBy("family").agg(F.max_by("group", F.struct("size", "group")).alias("main"), F.sum("size").alias("all"), F.max("size").alias("most"))
-    blocks = families.where("all > most").select(
-        "family", "main", F.ceil(F.col("all") / BLOCK).alias("blocks"), F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("outside")
-    )
-    sets = members.join(blocks, "family").join(texts.withColumnRenamed("doc_id", "id"), "id").withColumn("set", full_set("text"))
-    columns = ["family", "id", "group", "set"]
-    own = lambda n: F.pmod(F.xxhash64("id"), n)
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    base = sets.select(*columns, F.lit(0).alias("asks"), own("blocks").alias("block"), every("outside").alias("by"))
-    asking = sets.where("group != main").select(*columns, F.lit(1).alias("asks"), every("blocks").alias("block"), own("outside").alias("by"))
-    keys = ["family", "block", "by"]
-    together = base.union(asking).repartition(*keys).sortWithinPartitions(*keys, "asks")
+    open_ = members.join(blocks_of(members, "family", "group", BLOCK), "family")
+    sets = open_.join(texts.withColumnRenamed("doc_id", "id"), "id").withColumn("set", full_set("text")).drop("text")
+    together = dealt_in_blocks(sets, "family", "group")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in sorted_runs(batches, keys):
+        for part in sorted_runs(batches, ["family", "block", "by"]):
             asks, ids, group = (part[c].to_numpy() for c in ("asks", "id", "group"))
             sets = [np.frombuffer(x, np.uint64) for x in part["set"].to_pylist()]
             n = int((asks == 0).sum())
@@ -177,6 +188,52 @@ def family_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     return together.mapInArrow(compare, "a long, b long")
 
 
+def alike_across_families(placed: DataFrame, reps: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that share a list, but neither family nor group, and whose sketches seem alike.
+
+    ``placed``: ``id, n, value, group, family``. The sketches of a list are compared block against
+    block; a pair is returned from the first list that it shares only.
+    """
+    open_ = placed.join(blocks_of(placed, "value", "family", SKETCH_BLOCK), "value")
+    lists = placed.groupBy("id").agg(F.collect_list("value").alias("lists"))
+    together = dealt_in_blocks(open_.join(reps.select("id", "sketch").join(lists, "id"), "id"), "value", "family")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in sorted_runs(batches, ["value", "block", "by"]):
+            asks, ids, n, group, family, main = (part[c].to_numpy() for c in ("asks", "id", "n", "group", "family", "main"))
+            rows = int((asks == 0).sum())
+            if not 0 < rows < len(ids):
+                continue
+            sizes = part["sketch"].value_lengths().to_numpy().astype(np.int64)
+            ends = np.cumsum(sizes)
+            known, codes = np.unique(part["sketch"].flatten().to_numpy(), return_inverse=True)
+            base, row = codes[: ends[rows - 1]], np.repeat(np.arange(rows), sizes[:rows])
+            place = np.arange(len(base)) - (ends - sizes)[row]
+            rank = np.full(len(known), -1, np.int8)  # of each value in the asking sketch
+            a, b = [], []
+            for i in range(rows, len(ids)):
+                own = codes[ends[i] - sizes[i] : ends[i]]
+                rank[own] = np.arange(len(own))
+                at = rank[base]
+                rank[own] = -1
+                same = np.flatnonzero(at >= 0)
+                both = np.bincount(row[same], minlength=rows)
+                earlier = np.arange(len(same)) - (np.cumsum(both) - both)[row[same]]
+                in_union = np.bincount(row[same[place[same] + at[same] - earlier < SKETCH]], minlength=rows)
+                of = np.minimum(SKETCH, sizes[:rows] + len(own) - both)
+                alike = (in_union >= np.minimum(SHARED, -(-of * PERCENT // 100))) & (np.minimum(n[:rows], n[i]) * 100 >= np.maximum(n[:rows], n[i]) * PERCENT)
+                apart = (family[:rows] != family[i]) & (group[:rows] != group[i]) & ((family[:rows] == main[i]) | (ids[i] < ids[:rows]))
+                found = np.flatnonzero(alike & apart)
+                a += [i] * len(found)
+                b += found.tolist()
+            if a:
+                value, lists = part["value"][0].as_py(), {i: set(part["lists"][i].as_py()) for i in {*a, *b}}
+                first = [k for k, (i, j) in enumerate(zip(a, b)) if min(lists[i] & lists[j]) == value]
+                yield pa.record_batch([pa.array(ids[np.array(x, np.int64)[first]], pa.int64()) for x in (a, b)], ["a", "b"])
+
+    return together.mapInArrow(compare, "a long, b long")
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a, b``) whose full sets are similar."""
     sets = pairs.join(texts.withColumnRenamed("doc_id", "a"), "a").select("a", "b", full_set("text").alias("set"))
@@ -221,18 +278,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = listed.join(groups, "id", "left").join(families, "id", "left")
     placed = materialize(placed.select("id", "n", "value", F.coalesce("component", "id").alias("group"), F.coalesce("family", "id").alias("family")))
 
-    # Most of a list is in its main family.
-    mains = placed.groupBy("value", "family").agg(F.count("*").alias("size")).groupBy("value").agg(F.max_by("family", "size").alias("main"), F.count("*").alias("families"))
-    open_lists = placed.join(mains.where("families > 1").select("value", "main"), "value")
-    one = open_lists.where("family != main").select("value", "main", *(F.col(c).alias(f"{c}_x") for c in ("id", "n", "group", "family")))
-    rest = (
-        one.join(open_lists.drop("main"), "value")
-        .where((F.col("family_x") != F.col("family")) & (F.col("group_x") != F.col("group")) & ((F.col("family") == F.col("main")) | (F.col("id_x") < F.col("id"))))
-        .where(alike_in_size(F.col("n"), F.col("n_x")))
-        .select(F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b"))
-        .distinct()
-    )
-    more = verified(estimated_alike(rest, reps).select("a", "b"), likely)
+    more = verified(materialize(alike_across_families(placed, reps)), likely)
     groups = connected_components(links.union(more))
 
     of_set = same.join(groups, "id", "left").select("n_shingles", "set_a", "set_b", F.coalesce("component", "id").alias("component"))
