@@ -119,7 +119,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Equal texts have equal spans, so a text is known by its hash and marked once.
     keyed = texts.withColumn("place", F.xxhash64("text"))
     stretches(keyed.select("place", "text")).write.parquet(f"{folder}/stretches")
-    found = spark.read.parquet(f"{folder}/stretches")
+    every = spark.read.parquet(f"{folder}/stretches")
+    # Most anchors stand in one place only; their stretches hold nothing that repeats.
+    again = every.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    every.join(again, "anchor", "left_semi").write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
 
     distinct = found.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.min(F.struct("place", "start", "count")).alias("one"))
     distinct.write.parquet(f"{folder}/distinct")
