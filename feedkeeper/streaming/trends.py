@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,7 +80,9 @@ class StreamingTrend:
         """The stored trend: per window, the count from the latest batch that wrote it."""
         try:
             u = self.spark.read.parquet(os.path.join(self.out_dir, "updates"))
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], "bucket_start timestamp, order_count bigint")
         latest = u.groupBy("bucket_start").agg(F.max_by("order_count", "batch").alias("order_count"))
         return latest
