@@ -3,6 +3,10 @@
 The sites of each distinct line are counted by HyperLogLog sketches, which merge by aggregation and
 stay small for a line on every page. Only lines whose estimate lies near the threshold are counted
 exactly. Everything runs as DataFrame expressions.
+
+Lines of a text that was copied to many sites are widespread too. Copies are told from pages full of
+boilerplate by comparing them with a few other texts that hold the same lines, so that the work grows
+with the number of lines and not with the square of a line's spread.
 """
 
 from __future__ import annotations
@@ -10,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedkeeper.session import new_job_folder
+from feedkeeper.llm.near_duplicates import PERCENT
+from feedkeeper.llm.shingles import WORDS
+from feedkeeper.session import materialize, new_job_folder
 
 SKETCH_BITS = 12  # 4,096 registers: a standard error of 1.6 %
 NEAR = 0.1
@@ -28,16 +34,62 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return estimate.where(~near).select("line").union(exact.where(F.col("sites") >= min_sites).select("line"))
 
 
+def word_runs(text: Column) -> Column:
+    """The distinct hashes of each run of ``WORDS`` words, as near-duplicate removal compares them."""
+    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = F.filter(F.split(lower, r"[ \x09-\x0D]+"), lambda x: x != "")
+    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - WORDS + 1, F.lit(1)))
+    # The words are bound to a variable, or they would be split anew for each run.
+    return F.array_distinct(F.transform(F.array(words), lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, WORDS))))[0])
+
+
+def likely_partners(asking: DataFrame, pool: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of texts in ``asking`` and in ``pool`` (``text_key, dropped``) that share a line.
+
+    Each line proposes its text with the most widespread lines and those with the least and the
+    greatest key, so a text that shares a line with another always meets one.
+    """
+    held = pool.select("text_key", F.size("dropped").alias("n"), F.explode("dropped").alias("line"))
+    picks = held.groupBy("line").agg(F.max(F.struct("n", "text_key")).alias("most"), F.min("text_key").alias("least"), F.max("text_key").alias("greatest"))
+    proposed = picks.select("line", F.explode(F.array("most.text_key", "least", "greatest")).alias("b"))
+    pairs = asking.select(F.col("text_key").alias("a"), F.explode("dropped").alias("line")).join(proposed, "line")
+    return pairs.where("a != b").select("a", "b").distinct()
+
+
+def copied_texts(heavy: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``text_key``: the texts in ``heavy`` that are copies.
+
+    ``heavy``: ``text_key, dropped, n_lines, rest, docs, runs``, with ``rest`` the number of lines that would
+    be left and ``docs`` the number of documents with the text. ``dropped``: ``text_key, dropped`` of all texts.
+    """
+    side = lambda df, name, *columns: df.select(F.col("text_key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+    emptied = heavy.where("rest = 0")
+    pairs = likely_partners(emptied.where("docs = 1"), dropped)
+    within = pairs.join(side(emptied, "a", "dropped"), "a").join(side(dropped, "b", "dropped"), "b").where(F.size(F.array_except("dropped_a", "dropped_b")) == 0)
+
+    pairs = likely_partners(heavy, heavy)
+    pairs = pairs.union(pairs.select("b", "a")).distinct()
+    together = pairs.join(side(heavy, "a", "dropped", "n_lines"), "a").join(side(heavy, "b", "dropped"), "b")
+    together = together.where(2 * F.size(F.array_intersect("dropped_a", "dropped_b")) > F.col("n_lines_a")).select("a", "b")
+    compared = together.join(side(heavy, "a", "runs"), "a").join(side(heavy, "b", "runs"), "b")
+    both = F.size(F.array_intersect("runs_a", "runs_b"))
+    alike = compared.where(100 * both >= PERCENT * (F.size("runs_a") + F.size("runs_b") - both))
+
+    found = emptied.where("docs > 1").select("text_key").union(within.select("a")).union(alike.select("a"))
+    return found.distinct()
+
+
 def remove_widespread_lines(
     docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, site_col: str = "source", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` without the lines found on ``min_sites`` or more sites, and with the number removed in ``removed_lines``.
 
-    Lines are compared without the spaces around them; blank lines are never removed. A document
-    that would lose more than ``max_share`` of its characters is itself a copy, not a page with
-    boilerplate, and is left whole for near-duplicate removal. A null text stays null; a null site
-    counts as none; repeated rows and all other columns are kept, but for an earlier
-    ``removed_lines``.
+    Lines are compared without the spaces around them; blank lines are never removed. A copy that
+    would lose more than ``max_share`` of its characters is left whole for near-duplicate removal,
+    or all copies of a text would lose it. A copy shares most of its lines with another such text
+    and is a near duplicate of it; or all its lines are widespread and stand together in another
+    document. A null text stays null; a null site counts as none; repeated rows and all other
+    columns are kept, but for an earlier ``removed_lines``.
     """
     spark = docs.sparkSession
     rows = docs.select(F.struct(docs["*"]).alias("row"), docs[text_col].alias("text"), docs[site_col].cast("string").alias("site"))
@@ -49,11 +101,19 @@ def remove_widespread_lines(
 
     # Equal texts lose the same lines, so these are looked up once for each text.
     dropped = lines.select("text_key", "line").join(widespread_lines(lines, min_sites), "line").groupBy("text_key").agg(F.collect_set("line").alias("dropped"))
+    dropped = materialize(dropped)
     every = F.split("text", "\n")
     kept = F.filter(every, lambda x: (F.trim(x) == "") | ~F.array_contains("dropped", line_hash(x)))
     shorter = F.array_join(kept, "\n")
-    cleaned = F.when(F.char_length(shorter) >= (1 - max_share) * F.char_length("text"), F.struct(shorter.alias("text"), (F.size(every) - F.size(kept)).alias("n")))
-    found = rows.join(dropped, "text_key", "left").withColumn("cleaned", F.when(F.col("dropped").isNotNull(), cleaned))
+
+    filled = lambda x: F.size(F.filter(x, lambda line: F.trim(line) != ""))
+    heavy = rows.select("text_key", "text").join(dropped, "text_key").where(F.char_length(shorter) < (1 - max_share) * F.char_length("text"))
+    heavy = heavy.groupBy("text_key").agg(F.any_value("text").alias("text"), F.any_value("dropped").alias("dropped"), F.count("*").alias("docs"))
+    heavy = materialize(heavy.select("text_key", "dropped", "docs", filled(every).alias("n_lines"), filled(kept).alias("rest"), word_runs(F.col("text")).alias("runs")))
+    dropped = dropped.join(copied_texts(heavy, dropped), "text_key", "left_anti")
+
+    cleaned = F.when(F.col("dropped").isNotNull(), F.struct(shorter.alias("text"), (F.size(every) - F.size(kept)).alias("n")))
+    found = rows.join(dropped, "text_key", "left").withColumn("cleaned", cleaned)
     names = [c for c in docs.columns if c != "removed_lines"]
     text = F.coalesce("cleaned.text", "text").alias(text_col)
     return found.select(*(text if c == text_col else F.col("row")[c].alias(c) for c in names), F.coalesce("cleaned.n", F.lit(0)).alias("removed_lines"))
