@@ -39,10 +39,11 @@ SHARED = 12
 COMPLETE = SKETCH * PERCENT // 100
 ROUNDS, CENTRES, BEST = 2, 8, 2
 BLOCK, SKETCH_BLOCK = 512, 4096
+SET = ["n_shingles", "set_a", "set_b"]
 
 
 def sketches(texts: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b, sketch``: set_a and set_b tell whole sets apart."""
+    """``doc_id, text_key, n_shingles, set_a, set_b, sketch``: set_a and set_b tell whole sets apart."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, firsts, seconds, least = [], [], [], []
@@ -55,16 +56,17 @@ def sketches(texts: DataFrame) -> DataFrame:
         return pa.record_batch(
             [
                 batch["doc_id"],
+                batch["text_key"],
                 pa.array(sizes, pa.int64()),
                 pa.array(np.array(firsts, np.uint64).view(np.int64)),
                 pa.array(np.array(seconds, np.uint64).view(np.int64)),
                 list_array((sketch >> np.uint64(1)).view(np.int64), list(map(len, least))),
             ],
-            ["doc_id", "n_shingles", "set_a", "set_b", "sketch"],
+            ["doc_id", "text_key", *SET, "sketch"],
         )
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return map_texts(texts, work, f"doc_id {kind}, n_shingles long, set_a long, set_b long, sketch array<long>")
+    return map_texts(texts, work, f"doc_id {kind}, text_key long, n_shingles long, set_a long, set_b long, sketch array<long>")
 
 
 def rare_values(reps: DataFrame) -> DataFrame:
@@ -240,6 +242,15 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sets.join(texts.withColumnRenamed("doc_id", "b"), "b").where(similar("set", "text")).select("a", "b")
 
 
+def links_of_ids(every: DataFrame, same: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of the sets (``same``: their columns and ``id``) that stand under one ``doc_id`` in ``every``."""
+    own = F.struct(*SET)
+    several = every.groupBy("doc_id").agg(F.min(own).alias("first"), F.max(own).alias("last")).where("first != last")
+    pairs = every.join(several, "doc_id").select("first", own.alias("set")).where("first != set").distinct()
+    keys = same.select(own.alias("set"), "id")
+    return pairs.join(keys.withColumnRenamed("id", "a"), "set").join(keys.select(F.col("set").alias("first"), F.col("id").alias("b")), "first").select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``: groups of documents linked by a similarity of 0.75 or more.
 
@@ -249,16 +260,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are ignored.
     """
     spark = docs.sparkSession
-    texts = texts_of(docs, id_col, text_col)
+    texts = texts_of(docs, id_col, text_col).withColumn("text_key", F.xxhash64("text"))
     every = materialize(sketches(texts))
-    # The least id stands for all documents with the same set.
-    same = every.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("id"), F.any_value("sketch").alias("sketch"))
-    same = materialize(same)
-    reps = same.select("id", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["id"])
+    worded = every.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    # Each distinct set is compared once, under an id of its own: a doc_id may stand on several texts.
+    same = worded.groupBy(*SET).agg(F.min(F.struct("doc_id", "text_key")).alias("least"), F.any_value("sketch").alias("sketch"))
+    same = materialize(same.select(*SET, "least.*", "sketch", F.monotonically_increasing_id().alias("id")))
+    reps = same.select("id", F.col("n_shingles").alias("n"), "sketch")
     listed = materialize(rare_values(reps))
 
     folder = new_job_folder(spark, "near-duplicates")
-    texts.join(listed.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]).write.parquet(folder)
+    wanted = same.join(listed, "id", "left_semi").select("doc_id", "text_key", "id")
+    read = texts.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
+    read.select(F.col("id").alias("doc_id"), "text").write.parquet(folder)
     likely = spark.read.parquet(folder)
 
     documents = listed.select("id").distinct()
@@ -279,10 +293,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = materialize(placed.select("id", "n", "value", F.coalesce("component", "id").alias("group"), F.coalesce("family", "id").alias("family")))
 
     more = verified(materialize(alike_across_families(placed, reps)), likely)
-    groups = connected_components(links.union(more))
+    groups = materialize(connected_components(links.union(more).union(links_of_ids(worded, same))))
 
-    of_set = same.join(groups, "id", "left").select("n_shingles", "set_a", "set_b", F.coalesce("component", "id").alias("component"))
-    found = every.where("n_shingles > 0 AND doc_id IS NOT NULL").join(of_set, ["n_shingles", "set_a", "set_b"])
+    least = groups.join(same.select("id", "doc_id"), "id").groupBy("component").agg(F.min("doc_id").alias("least"))
+    named = groups.join(least, "component").select("id", "least")
+    of_set = same.join(named, "id", "left").select(*SET, F.coalesce("least", "doc_id").alias("component"))
+    found = worded.join(of_set, SET)
     alone = every.where("n_shingles = 0 OR doc_id IS NULL").withColumn("component", F.col("doc_id"))
     columns = ["doc_id", "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept")]
     return found.select(columns).union(alone.select(columns))

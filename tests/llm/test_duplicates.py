@@ -57,6 +57,13 @@ def test_near_duplicates_are_those_of_all_pairs(spark, odd_docs, no_docs):
     assert near_duplicates(no_docs).collect() == []
 
 
+def test_all_texts_of_an_id_are_compared(spark):
+    one, other, third = (prose(seed, 80) for seed in (21, 22, 23))
+    rows = [(1, one), (1, other), (1, third), (2, one + " more"), (3, other + " more"), (4, third + " more"), (5, prose(24, 80))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1), (4, 1), (5, 5)]
+
+
 def test_each_byte_of_a_repeated_string_goes(odd_docs, no_docs):
     rows = [(d.doc_id, (d.text or "").encode()) for d in odd_docs.collect()]
     times = Counter(t[i : i + 200] for _, t in rows for i in range(len(t) - 199))
