@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.llm import quality
@@ -16,6 +16,7 @@ from feedkeeper.llm.line_spread import remove_widespread_lines
 from feedkeeper.llm.near_duplicates import near_duplicates
 from feedkeeper.llm.near_vectors import near_vectors
 from feedkeeper.llm.packing import pack
+from feedkeeper.llm.personal_data import KINDS, find_personal_data
 from feedkeeper.llm.pieces import decode_pieces, encode_pieces
 from feedkeeper.llm.repeats import remove_repeats
 from feedkeeper.llm.secret_scan import scan_secrets
@@ -66,6 +67,20 @@ def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
 
+def find_personal_data_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: undisguised counts by kind, and spans as ``kind:start:end``, disguised ones added."""
+    found = find_personal_data(read_table(spark, base_dir, "documents"))
+    plain = F.filter("found", lambda x: ~x.disguised)
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds a context of 1,024 tokens."""
     counts = count_tokens(read_table(spark, base_dir, "documents"), vocabulary("byte_bpe_50k.json"))
