@@ -2,9 +2,9 @@
 
 The rows of a group, in order, are the leaves of a tree in which every 16 neighbours (the last run
 may hold fewer) are hashed into their parent; the roots of all groups, in order, are the leaves of
-one more tree. On each level every node asks for the 15 indices beside its own by an equijoin
-(sibling shift), and the node in slot zero of a run, which then knows the whole run, emits the
-parent. A row is proven by the digests beside its path to the root, without reading other rows.
+one more tree. On each level an equijoin of the nodes with themselves, shifted by the slots of a run,
+brings the siblings to the node in slot zero, which emits the parent. A row is proven by the digests
+beside its path to the root, without reading other rows.
 
 Rows are numbered by a range partitioning, so a group of any size is spread over many tasks, and a
 key of a join never holds more than one run.
@@ -65,45 +65,26 @@ def _numbered(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return leaves, parts.groupBy("tree").agg(F.min("of").alias("key"), F.max("size").alias("size"))
 
 
-def _runs(nodes: DataFrame) -> DataFrame:
-    """Nodes of unfinished trees, with the index of their parent and their slot below it."""
-    place = F.col("place")
-    found = nodes.where("size > 1").withColumns({"parent": F.floor(place / FANOUT), "slot": F.pmod(place, F.lit(FANOUT))})
-    return found.drop("place").repartition("tree", "parent")
-
-
-def _with_siblings(runs: DataFrame, asking: DataFrame) -> DataFrame:
-    """``asking`` (rows of ``runs``) with the joined digests ``before`` and ``after`` each of them in its run."""
-    shifts = F.explode(F.sequence(F.lit(1), F.lit(FANOUT - 1)))
-    wanted = asking.select("tree", "parent", "slot", shifts.alias("shift")).select(
-        "tree", "parent", "slot", F.pmod(F.col("slot") + F.col("shift"), F.lit(FANOUT)).alias("other")
-    )
-    others = runs.select("tree", "parent", F.col("slot").alias("other"), F.col("digest").alias("beside"))
-    met = wanted.join(others, ["tree", "parent", "other"]).groupBy("tree", "parent", "slot")
-    met = met.agg(F.sort_array(F.collect_list(F.struct("other", "beside"))).alias("run"))
+def _parents(nodes: DataFrame) -> DataFrame:
+    """Parents of the nodes of unfinished trees, each with ``run``, the digests right below it.
 
-    def joined(left: bool) -> Column:
-        slot = F.col("slot")
-        side = F.filter("run", lambda x: x.other < slot if left else x.other > slot)
-        return F.coalesce(F.array_join(F.transform(side, lambda x: x.beside), ""), F.lit(""))
-
-    found = asking.join(met, ["tree", "parent", "slot"], "left")
-    return found.withColumns({"before": joined(True), "after": joined(False)}).drop("run")
+    The first node of each run asks for the places from its own on, and emits the parent.
+    """
+    first = nodes.where((F.col("size") > 1) & (F.col("place") % FANOUT == 0))
+    shift = F.explode(F.sequence(F.lit(0), F.lit(FANOUT - 1)))
+    wanted = first.select("tree", "size", F.col("place").alias("first"), shift.alias("shift"))
+    wanted = wanted.select("tree", "size", "first", (F.col("first") + F.col("shift")).alias("place"))
+    met = wanted.join(nodes.select("tree", "place", "digest"), ["tree", "place"]).groupBy("tree", "size", "first")
+    met = met.agg(F.sort_array(F.collect_list(F.struct("place", "digest"))).alias("run"))
+    found = met.select("tree", (F.col("first") / FANOUT).cast("long").alias("place"), F.ceil(F.col("size") / FANOUT).alias("size"), F.col("run.digest").alias("run"))
+    return found.withColumn("digest", F.sha2(F.array_join("run", ""), 256))
 
 
 def _levels(leaves: DataFrame, largest: int) -> list[DataFrame]:
     """Nodes of each level, leaves first, up to the level where the largest tree has one node."""
     levels = [leaves]
     while largest > 1:
-        runs = _runs(levels[-1].select("tree", "place", "size", "digest"))
-        first = _with_siblings(runs, runs.where("slot = 0"))
-        parents = first.select(
-            "tree",
-            F.col("parent").alias("place"),
-            F.ceil(F.col("size") / FANOUT).alias("size"),
-            F.sha2(F.concat("digest", "after"), 256).alias("digest"),
-        )
-        levels.append(materialize(parents))
+        levels.append(materialize(_parents(levels[-1])))
         largest = -(-largest // FANOUT)
     return levels
 
@@ -119,17 +100,21 @@ def _roots(levels: list[DataFrame]) -> DataFrame:
 
 def _with_paths(levels: list[DataFrame], above: DataFrame) -> DataFrame:
     """``row, digest, above`` of every leaf; ``above`` (``tree, above``) tells the path from each tree's root on."""
+    place = F.col("place")
+    slot, parent = (place % FANOUT).cast("int"), F.floor(place / FANOUT)
+    # Digests left and right of a node in its run.
+    before, after = F.slice("run", F.lit(1), slot), F.slice("run", slot + 2, F.lit(FANOUT))
+    beside = F.array(F.struct(F.array_join(before, "").alias("before"), F.array_join(after, "").alias("after")))
     higher = None
     for depth in reversed(range(len(levels))):
-        carried = ["digest", "row"] if depth == 0 else []
-        place = F.col("parent") * FANOUT + F.col("slot")
-        found = levels[depth].where("size = 1").join(above, "tree").select("tree", "place", "above", *carried)
+        kept = ["tree", "place", "digest", "row"] if depth == 0 else ["tree", "place", "run"]
+        nodes = levels[depth]
+        found = nodes.where("size = 1").join(above, "tree").select(*(nodes[c] for c in kept), "above")
         if higher is not None:
-            runs = _runs(levels[depth])
-            many = _with_siblings(runs, runs).join(higher.withColumnRenamed("place", "parent"), ["tree", "parent"])
-            path = F.concat(F.array(F.struct("before", "after")), F.col("above.path"))
-            many = many.withColumn("above", F.col("above").withField("path", path))
-            found = found.union(many.select("tree", place.alias("place"), "above", *carried))
+            upper = higher.select("tree", F.col("place").alias("parent"), "run", "above")
+            low = nodes.where("size > 1").select(*(F.col(c).alias("below") if c == "run" else F.col(c) for c in kept), parent.alias("parent"))
+            many = low.join(upper, ["tree", "parent"]).withColumn("above", F.col("above").withField("path", F.concat(beside, F.col("above.path"))))
+            found = found.union(many.select(*(F.col("below").alias(c) if c == "run" else F.col(c) for c in kept), "above"))
         higher = found
     return higher.select("row", "digest", "above")
 
