@@ -107,6 +107,23 @@ def with_rule_flags(subs: DataFrame, as_of: datetime | str | Column) -> DataFram
     )
 
 
+def with_raw_names(subs: DataFrame) -> DataFrame:
+    """Also name the line, its file and landing time as the raw submissions table does, for conditions over it."""
+    return subs.withColumns({"_raw": F.col("payload"), "_source_file": F.col("file_path"), "_ingest_ts": F.col("landed_at")})
+
+
+def with_user_rules(subs: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """Judge classified submissions by named SQL conditions as well; needs the names of ``with_raw_names``.
+
+    Adds ``failed_rules``, the names of the conditions that are false, in the order of ``rules``; a
+    condition that is null passes. A submission that no built-in rule rejects gets the first as its
+    ``rejection_reason``.
+    """
+    failed = F.array_compact(F.array(*(F.when(~F.expr(rule), F.lit(name)) for name, rule in rules.items())).cast("array<string>"))
+    reason = F.coalesce("rejection_reason", F.try_element_at("failed_rules", F.lit(1)))
+    return subs.withColumn("failed_rules", failed).withColumn("rejection_reason", reason)
+
+
 def rejected(classified: DataFrame) -> DataFrame:
     """The quarantine: one row per rejected submission with its reason and raw payload.
 

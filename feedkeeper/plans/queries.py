@@ -21,6 +21,8 @@ from feedkeeper.operators import submissions as S
 from feedkeeper.operators import trends as T
 from feedkeeper.operators import audit as A
 from feedkeeper.plans.feed import Feed
+from feedkeeper.session import materialize, new_job_folder
+from feedkeeper.streaming.trend_log import TrendLog
 
 AsOf = datetime | str
 
@@ -434,18 +436,37 @@ def watermark_late_data(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _trend_log(spark: SparkSession, base_dir: str, triggers: int = 3) -> TrendLog:
+    """Streaming state of the hourly and daily counts after the whole job history.
+
+    The stream is stopped and started again between ``triggers`` stretches of runs.
+    """
+    events = materialize(_batch_events(spark, base_dir).withColumnRenamed("run_idx", "run_place"))
+    runs = _replay(spark, base_dir).runs.count()
+    log = TrendLog(spark, new_job_folder(spark, "trend-log"))
+    for n in range(triggers):
+        log.land(f"stretch-{n}", events.where(F.least(F.floor(F.col("run_place") * triggers / runs), F.lit(triggers - 1)) == n))
+        log.advance()
+    return log
+
+
+def stream_trend_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every hourly and daily count that a run changed, as the streaming state logged it."""
+    return _trend_log(spark, base_dir).read()
+
+
 def hourly_trend_update_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly counts kept by a watermarked streaming aggregate that shows every window at once."""
-    return T.hourly(_batch_events(spark, base_dir).where(~F.col("late_hourly")))
+    """Hourly counts in the streaming state after the last run, with a 2-hour watermark."""
+    return _trend_log(spark, base_dir).latest("hourly").withColumnRenamed("bucket_start", "hour")
 
 
 def daily_trend_update_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily counts kept by a watermarked streaming aggregate."""
-    return T.daily(_batch_events(spark, base_dir).where(~F.col("late_daily")))
+    """Daily counts in the streaming state after the last run, with a 2-hour watermark."""
+    return _trend_log(spark, base_dir).latest("daily").select(F.to_date("bucket_start").alias("day"), "order_count")
 
 
 def hourly_trend_append_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly counts written once the final watermark has passed each hour's end.
+    """Hourly counts of the streaming state, once the final watermark has passed each hour's end.
 
     The final watermark is one value (the greatest order time among events of every batch
     before the last run, minus the delay); it is read as a scalar and used as a filter.
@@ -454,7 +475,7 @@ def hourly_trend_append_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     rp = _replay(spark, base_dir)
     last_idx = rp.runs.agg(F.max("idx")).first()[0]
     newest = ev.where(F.col("run_idx") < F.lit(last_idx)).agg(F.max("order_date")).first()[0]
-    hourly = T.hourly(ev.where(~F.col("late_hourly")))
+    hourly = hourly_trend_update_mode(spark, base_dir)
     if newest is None:
         return hourly.where(F.lit(False))
     mark = F.lit(newest).cast("timestamp") - T.watermark_delay()
