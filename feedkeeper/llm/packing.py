@@ -69,19 +69,21 @@ class WordEncoder:
 
 
 @lru_cache(2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, kept_words: int) -> WordEncoder:
     """The encoder of a vocabulary, shared by the tasks of one worker process."""
-    return WordEncoder(path)
+    return WordEncoder(path, kept_words)
 
 
-def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def tokenise(
+    docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", kept_words: int = KEPT_WORDS
+) -> DataFrame:
     """``doc_id``, ``ids`` (little-endian 32-bit, with ``end_id`` last), the task, and the ids before it there."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, before, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in slices(batch):
-                ids = [x + end for x in encoder(tokenizer_file).encode(part["text"].to_pylist())]
+                ids = [x + end for x in encoder(tokenizer_file, kept_words).encode(part["text"].to_pylist())]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())
@@ -96,17 +98,24 @@ def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "d
 
 
 def pack(
-    docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    length: int = 2048,
+    end_id: int = 1,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    kept_words: int = KEPT_WORDS,
 ) -> DataFrame:
     """One row per piece of a document: where it begins in the document (``start``) and in its sequence.
 
     Columns: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``; ``ids`` are
     little-endian 32-bit integers. All sequences are full but the last. A null or empty text packs
     as its end id alone; null ids and repeated rows are packed row by row; other columns are ignored.
+    Each Python worker remembers the ids of ``kept_words`` words, about 250 bytes each; more save time.
     """
     spark = docs.sparkSession
     folder = new_job_folder(spark, "packing")
-    tokenise(docs, tokenizer_file, end_id, id_col, text_col).write.option("compression", "zstd").parquet(folder)
+    tokenise(docs, tokenizer_file, end_id, id_col, text_col, kept_words).write.option("compression", "zstd").parquet(folder)
     stored = spark.read.parquet(folder)
     totals = stored.groupBy("task").agg(F.sum("doc_tokens").alias("total"))
     in_order = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

@@ -24,6 +24,7 @@ from feedkeeper.llm.batches import list_array, map_texts, texts_of
 SPACE = "▁"  # stands for a space in vocabulary pieces
 SPACES_AND_WORD = re.compile(r" +[^ ]*")
 KEPT_WORDS = 300_000
+LEARNT_TOGETHER = 1 << 18  # characters of new words in the arrays of one call
 NONE = np.iinfo(np.int64).max
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # kinds of pieces in a model file
 
@@ -164,8 +165,10 @@ class PieceCodec:
         if len(self.known) + len(new) > self.kept_words:
             self.known.clear()
             new = set().union(*split)
-        if new:
-            self._learn(list(new))
+        words, sizes = list(new), np.fromiter(map(len, new), np.int64, len(new))
+        cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum() + LEARNT_TOGETHER, LEARNT_TOGETHER))
+        for start, end in zip(cuts, cuts[1:]):
+            self._learn(words[start:end])
         ids = self.known.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
@@ -190,6 +193,8 @@ class PieceCodec:
                 parts += [" " * self.longest_space_run] * runs
                 w = w[runs * self.longest_space_run :]
             parts.append(" " + w)
+        if not parts:
+            return
         ids, starts = self.encode_words(parts)
         starts = (starts[first_part] * 4).tolist()
         ids = ids.astype(np.int32).tobytes()
