@@ -52,8 +52,8 @@ def redact_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pack all texts into sequences of 2,048 tokens."""
-    return pack(docs, vocabulary("word_bpe_49k.json"))
+    """Pack all texts into sequences of 2,048 tokens, with small caches, as other stages' workers stay in memory."""
+    return pack(docs, vocabulary("word_bpe_49k.json"), kept_words=150_000)
 
 
 STAGES = [
