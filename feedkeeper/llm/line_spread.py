@@ -5,12 +5,13 @@ stay small for a line on every page. Only lines whose estimate lies near the thr
 exactly. Everything runs as DataFrame expressions.
 
 Lines of a text that was copied to many sites are widespread too. Copies are told from pages full of
-boilerplate by comparing them with a few other texts that hold the same lines, so that the work grows
-with the number of lines and not with the square of a line's spread.
+boilerplate by comparing them with texts that share one of their rarest runs of words or lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,17 +44,36 @@ def word_runs(text: Column) -> Column:
     return F.array_distinct(F.transform(F.array(words), lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, WORDS))))[0])
 
 
-def likely_partners(asking: DataFrame, pool: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of texts in ``asking`` and in ``pool`` (``text_key, dropped``) that share a line.
+def _side(df: DataFrame, name: str, *columns: str) -> DataFrame:
+    return df.select(F.col("text_key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
 
-    Each line proposes its text with the most widespread lines and those with the least and the
-    greatest key, so a text that shares a line with another always meets one.
+def having_partner(asking: DataFrame, pool: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``a``: the texts of ``asking`` for which ``verified`` keeps a pair ``a, b`` with a text of ``pool``.
+
+    Both give ``text_key`` and ``shared``, values of which a text and its partner have at least one in
+    common. First each text meets only the texts with the least and the greatest key that hold a value,
+    which settles most members of large groups. The others then meet all that hold one.
     """
-    held = pool.select("text_key", F.size("dropped").alias("n"), F.explode("dropped").alias("line"))
-    picks = held.groupBy("line").agg(F.max(F.struct("n", "text_key")).alias("most"), F.min("text_key").alias("least"), F.max("text_key").alias("greatest"))
-    proposed = picks.select("line", F.explode(F.array("most.text_key", "least", "greatest")).alias("b"))
-    pairs = asking.select(F.col("text_key").alias("a"), F.explode("dropped").alias("line")).join(proposed, "line")
-    return pairs.where("a != b").select("a", "b").distinct()
+    asks = asking.select(F.col("text_key").alias("a"), F.explode("shared").alias("value"))
+    holds = pool.select(F.col("text_key").alias("b"), F.explode("shared").alias("value"))
+    ends = holds.groupBy("value").agg(F.array(F.min("b"), F.max("b")).alias("ends")).select("value", F.explode("ends").alias("b"))
+    found = []
+    for members in (ends, holds):
+        pairs = asks.join(members, "value").where("a != b").select("a", "b").distinct()
+        found.append(materialize(verified(pairs).select("a").distinct()))
+        asks = asks.join(found[0], "a", "left_anti")
+    return found[0].union(found[1])
+
+
+def with_rarest(texts: DataFrame, values: str, share: float | None = None) -> DataFrame:
+    """Add ``shared``: the rarest of a text's ``values``; one, or enough to meet any text with a ``share`` of them all in common."""
+    held = texts.select("text_key", F.explode(values).alias("value"))
+    counted = held.join(held.groupBy("value").agg(F.count("*").alias("n")), "value")
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct("n", "value"))), lambda x: x.value)
+    few = F.lit(1) if share is None else (F.size("all") - F.ceil(F.size("all") * share) + 1).cast("int")
+    rare = counted.groupBy("text_key").agg(in_order.alias("all")).select("text_key", F.slice("all", F.lit(1), few).alias("shared"))
+    return texts.join(rare, "text_key")
 
 
 def copied_texts(heavy: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -62,21 +82,23 @@ def copied_texts(heavy: DataFrame, dropped: DataFrame) -> DataFrame:
     ``heavy``: ``text_key, dropped, n_lines, rest, docs, runs``, with ``rest`` the number of lines that would
     be left and ``docs`` the number of documents with the text. ``dropped``: ``text_key, dropped`` of all texts.
     """
-    side = lambda df, name, *columns: df.select(F.col("text_key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
     emptied = heavy.where("rest = 0")
-    pairs = likely_partners(emptied.where("docs = 1"), dropped)
-    within = pairs.join(side(emptied, "a", "dropped"), "a").join(side(dropped, "b", "dropped"), "b").where(F.size(F.array_except("dropped_a", "dropped_b")) == 0)
 
-    pairs = likely_partners(heavy, heavy)
-    pairs = pairs.union(pairs.select("b", "a")).distinct()
-    together = pairs.join(side(heavy, "a", "dropped", "n_lines"), "a").join(side(heavy, "b", "dropped"), "b")
-    together = together.where(2 * F.size(F.array_intersect("dropped_a", "dropped_b")) > F.col("n_lines_a")).select("a", "b")
-    compared = together.join(side(heavy, "a", "runs"), "a").join(side(heavy, "b", "runs"), "b")
-    both = F.size(F.array_intersect("runs_a", "runs_b"))
-    alike = compared.where(100 * both >= PERCENT * (F.size("runs_a") + F.size("runs_b") - both))
+    def held_whole(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(_side(emptied, "a", "dropped"), "a").join(_side(dropped, "b", "dropped"), "b")
+        return both.where(F.size(F.array_except("dropped_a", "dropped_b")) == 0)
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(_side(heavy, "a", "dropped", "n_lines", "runs"), "a").join(_side(heavy, "b", "dropped", "runs"), "b")
+        both = both.where(2 * F.size(F.array_intersect("dropped_a", "dropped_b")) > F.col("n_lines_a"))
+        common = F.size(F.array_intersect("runs_a", "runs_b"))
+        return both.where(100 * common >= PERCENT * (F.size("runs_a") + F.size("runs_b") - common))
 
-    found = emptied.where("docs > 1").select("text_key").union(within.select("a")).union(alike.select("a"))
-    return found.distinct()
+    rare = materialize(with_rarest(heavy, "runs", PERCENT / 100).select("text_key", "shared"))
+    near = having_partner(rare, rare, alike)
+    alone = emptied.where("docs = 1").join(near, F.col("text_key") == F.col("a"), "left_anti")
+    within = having_partner(with_rarest(alone, "dropped"), dropped.withColumn("shared", F.col("dropped")), held_whole)
+    return emptied.where("docs > 1").select("text_key").union(near).union(within).distinct()
 
 
 def remove_widespread_lines(
@@ -95,20 +117,23 @@ def remove_widespread_lines(
     rows = docs.select(F.struct(docs["*"]).alias("row"), docs[text_col].alias("text"), docs[site_col].cast("string").alias("site"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     folder = new_job_folder(spark, "lines")
-    split = rows.select("text_key", "site", F.explode(F.split("text", "\n")).alias("line")).where(F.trim("line") != "")
-    split.select("text_key", "site", line_hash(F.col("line")).alias("line")).write.parquet(folder)
+    split = rows.select("text_key", "site", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(F.trim("line") != "")
+    split.select("text_key", "site", "number", line_hash(F.col("line")).alias("line")).write.parquet(folder)
     lines = spark.read.parquet(folder)
 
     # Equal texts lose the same lines, so these are looked up once for each text.
-    dropped = lines.select("text_key", "line").join(widespread_lines(lines, min_sites), "line").groupBy("text_key").agg(F.collect_set("line").alias("dropped"))
-    dropped = materialize(dropped)
+    dropped = lines.select("text_key", "line", "number").join(widespread_lines(lines, min_sites), "line").groupBy("text_key")
+    dropped = materialize(dropped.agg(F.collect_set("line").alias("dropped"), F.sort_array(F.collect_set("number")).alias("numbers")))
     every = F.split("text", "\n")
-    kept = F.filter(every, lambda x: (F.trim(x) == "") | ~F.array_contains("dropped", line_hash(x)))
+    # What stands between the dropped lines, so that the work follows the number of lines.
+    edges = F.concat(F.array(F.lit(-1)), "numbers", F.array(F.size(every)))
+    between = lambda x: F.transform(F.sequence(F.lit(1), F.size(x.edges) - 1), lambda i: F.slice(x.lines, x.edges[i - 1] + 2, x.edges[i] - x.edges[i - 1] - 1))
+    kept = F.flatten(F.transform(F.array(F.struct(every.alias("lines"), edges.alias("edges"))), between)[0])
     shorter = F.array_join(kept, "\n")
 
     filled = lambda x: F.size(F.filter(x, lambda line: F.trim(line) != ""))
     heavy = rows.select("text_key", "text").join(dropped, "text_key").where(F.char_length(shorter) < (1 - max_share) * F.char_length("text"))
-    heavy = heavy.groupBy("text_key").agg(F.any_value("text").alias("text"), F.any_value("dropped").alias("dropped"), F.count("*").alias("docs"))
+    heavy = heavy.groupBy("text_key").agg(F.any_value("text").alias("text"), F.any_value("dropped").alias("dropped"), F.any_value("numbers").alias("numbers"), F.count("*").alias("docs"))
     heavy = materialize(heavy.select("text_key", "dropped", "docs", filled(every).alias("n_lines"), filled(kept).alias("rest"), word_runs(F.col("text")).alias("runs")))
     dropped = dropped.join(copied_texts(heavy, dropped), "text_key", "left_anti")
 
