@@ -2,10 +2,10 @@
 
 The sites of each distinct line are counted by HyperLogLog sketches, which merge by aggregation and
 stay small for a line on every page. Only lines whose estimate lies near the threshold are counted
-exactly. Everything runs as DataFrame expressions.
+exactly. Lines are counted and cut by DataFrame expressions.
 
 Lines of a text that was copied to many sites are widespread too. Copies are told from pages full of
-boilerplate by comparing them with texts that share one of their rarest runs of words or lines.
+boilerplate by grouping the texts that would lose most of their lines into near duplicates.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedkeeper.llm.near_duplicates import PERCENT
-from feedkeeper.llm.shingles import WORDS
+from feedkeeper.llm.near_duplicates import near_duplicates
 from feedkeeper.session import materialize, new_job_folder
 
 SKETCH_BITS = 12  # 4,096 registers: a standard error of 1.6 %
@@ -35,15 +34,6 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return estimate.where(~near).select("line").union(exact.where(F.col("sites") >= min_sites).select("line"))
 
 
-def word_runs(text: Column) -> Column:
-    """The distinct hashes of each run of ``WORDS`` words, as near-duplicate removal compares them."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.filter(F.split(lower, r"[ \x09-\x0D]+"), lambda x: x != "")
-    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - WORDS + 1, F.lit(1)))
-    # The words are bound to a variable, or they would be split anew for each run.
-    return F.array_distinct(F.transform(F.array(words), lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, WORDS))))[0])
-
-
 def _side(df: DataFrame, name: str, *columns: str) -> DataFrame:
     return df.select(F.col("text_key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
@@ -66,38 +56,38 @@ def having_partner(asking: DataFrame, pool: DataFrame, verified: Callable[[DataF
     return found[0].union(found[1])
 
 
-def with_rarest(texts: DataFrame, values: str, share: float | None = None) -> DataFrame:
-    """Add ``shared``: the rarest of a text's ``values``; one, or enough to meet any text with a ``share`` of them all in common."""
-    held = texts.select("text_key", F.explode(values).alias("value"))
-    counted = held.join(held.groupBy("value").agg(F.count("*").alias("n")), "value")
-    in_order = F.transform(F.sort_array(F.collect_list(F.struct("n", "value"))), lambda x: x.value)
-    few = F.lit(1) if share is None else (F.size("all") - F.ceil(F.size("all") * share) + 1).cast("int")
-    rare = counted.groupBy("text_key").agg(in_order.alias("all")).select("text_key", F.slice("all", F.lit(1), few).alias("shared"))
-    return texts.join(rare, "text_key")
+def with_rarest(texts: DataFrame, pool: DataFrame) -> DataFrame:
+    """Add ``shared``: the one of a text's dropped lines that the fewest texts of ``pool`` have."""
+    held = texts.select("text_key", F.explode("dropped").alias("value"))
+    times = pool.select(F.explode("dropped").alias("value")).groupBy("value").agg(F.count("*").alias("n"))
+    rarest = held.join(times, "value").groupBy("text_key").agg(F.array(F.min_by("value", "n")).alias("shared"))
+    return texts.join(rarest, "text_key")
+
+
+def near_copies(heavy: DataFrame) -> DataFrame:
+    """``text_key``: texts with more than half of their lines in other near duplicates of theirs."""
+    groups = near_duplicates(heavy.select("text_key", "text"), id_col="text_key").select(F.col("doc_id").alias("text_key"), "component_id")
+    lines = heavy.join(groups, "text_key").select("text_key", "component_id", "n_lines", F.explode("dropped").alias("line"))
+    common = lines.groupBy("component_id", "line").agg(F.count("*").alias("texts")).where("texts > 1")
+    counted = lines.join(common, ["component_id", "line"]).groupBy("text_key", "n_lines").agg(F.count("*").alias("n"))
+    return counted.where("2 * n > n_lines").select("text_key")
 
 
 def copied_texts(heavy: DataFrame, dropped: DataFrame) -> DataFrame:
     """``text_key``: the texts in ``heavy`` that are copies.
 
-    ``heavy``: ``text_key, dropped, n_lines, rest, docs, runs``, with ``rest`` the number of lines that would
+    ``heavy``: ``text_key, text, dropped, n_lines, rest, docs``, with ``rest`` the number of lines that would
     be left and ``docs`` the number of documents with the text. ``dropped``: ``text_key, dropped`` of all texts.
     """
-    emptied = heavy.where("rest = 0")
+    emptied = heavy.where("rest = 0").drop("text")
 
     def held_whole(pairs: DataFrame) -> DataFrame:
         both = pairs.join(_side(emptied, "a", "dropped"), "a").join(_side(dropped, "b", "dropped"), "b")
         return both.where(F.size(F.array_except("dropped_a", "dropped_b")) == 0)
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(_side(heavy, "a", "dropped", "n_lines", "runs"), "a").join(_side(heavy, "b", "dropped", "runs"), "b")
-        both = both.where(2 * F.size(F.array_intersect("dropped_a", "dropped_b")) > F.col("n_lines_a"))
-        common = F.size(F.array_intersect("runs_a", "runs_b"))
-        return both.where(100 * common >= PERCENT * (F.size("runs_a") + F.size("runs_b") - common))
-
-    rare = materialize(with_rarest(heavy, "runs", PERCENT / 100).select("text_key", "shared"))
-    near = having_partner(rare, rare, alike)
-    alone = emptied.where("docs = 1").join(near, F.col("text_key") == F.col("a"), "left_anti")
-    within = having_partner(with_rarest(alone, "dropped"), dropped.withColumn("shared", F.col("dropped")), held_whole)
+    near = materialize(near_copies(heavy))
+    alone = materialize(emptied.where("docs = 1").join(near, "text_key", "left_anti"))
+    within = having_partner(with_rarest(alone, dropped), dropped.withColumn("shared", F.col("dropped")), held_whole)
     return emptied.where("docs > 1").select("text_key").union(near).union(within).distinct()
 
 
@@ -134,7 +124,7 @@ def remove_widespread_lines(
     filled = lambda x: F.size(F.filter(x, lambda line: F.trim(line) != ""))
     heavy = rows.select("text_key", "text").join(dropped, "text_key").where(F.char_length(shorter) < (1 - max_share) * F.char_length("text"))
     heavy = heavy.groupBy("text_key").agg(F.any_value("text").alias("text"), F.any_value("dropped").alias("dropped"), F.any_value("numbers").alias("numbers"), F.count("*").alias("docs"))
-    heavy = materialize(heavy.select("text_key", "dropped", "docs", filled(every).alias("n_lines"), filled(kept).alias("rest"), word_runs(F.col("text")).alias("runs")))
+    heavy = materialize(heavy.select("text_key", "text", "dropped", "docs", filled(every).alias("n_lines"), filled(kept).alias("rest")))
     dropped = dropped.join(copied_texts(heavy, dropped), "text_key", "left_anti")
 
     cleaned = F.when(F.col("dropped").isNotNull(), F.struct(shorter.alias("text"), (F.size(every) - F.size(kept)).alias("n")))
