@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from feedkeeper import constants as C
 from feedkeeper.operators.sequence import DEFAULT_SLICE_SECONDS, fill_forward, with_neighbours_ranged
-from feedkeeper.session import materialize
 
 HISTORY_COLUMNS = [
     "order_id",
@@ -51,15 +50,18 @@ def latest_per_sequence(staged: DataFrame) -> DataFrame:
     """Keep one accepted submission per ``(order_id, created_time)``: the one with the greatest
     ``(landed_at, file_path, payload)``.
 
-    An aggregate with ``max_by`` combines map-side, so a pair resent many times is reduced
-    before the shuffle. Adds ``submissions``, how many accepted submissions shared the pair.
+    The rank leads one struct that also holds the row's other columns, so the aggregate combines
+    map-side and ships each text once. The text only settles ties: it is not among the columns
+    returned. Adds ``submissions``, how many accepted submissions shared the pair.
     """
-    carried = [c for c in staged.columns if c not in ("order_id", "created_time")]
+    rank = ["landed_at", "file_path", "payload"]
+    carried = [c for c in staged.columns if c not in ("order_id", "created_time", *rank)]
     kept = staged.groupBy("order_id", "created_time").agg(
-        F.max_by(F.struct(*carried), tie_rank()).alias("_kept"),
+        F.max(F.struct(*rank, *carried)).alias("_kept"),
         F.count(F.lit(1)).alias("submissions"),
     )
-    return kept.select("order_id", "created_time", "_kept.*", "submissions")
+    columns = [F.col(f"_kept.{c}").alias(c) for c in ("landed_at", "file_path", *carried)]
+    return kept.select("order_id", "created_time", *columns, "submissions")
 
 
 def changed_from(prev: str, columns: list[str] = C.TRACKED_COLUMNS) -> Column:
@@ -76,9 +78,9 @@ def versions(staged: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> D
     Columns: the history columns, ``is_event``, ``submissions`` and every later-added field of
     the kept submission.
     """
-    # Written once: the neighbour pass reads it from two branches (rows and per-chunk links),
-    # which column pruning would otherwise plan as two separate scans and parses of the lines.
-    kept = materialize(latest_per_sequence(staged))
+    # Not written here: sampling the range bounds and cutting the ranges both start from the
+    # aggregate's shuffle files, so the lines are parsed once.
+    kept = latest_per_sequence(staged)
     linked = with_neighbours_ranged(
         kept,
         key="order_id",
@@ -86,7 +88,7 @@ def versions(staged: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> D
         prev_cols=C.TRACKED_COLUMNS + ["created_time"],
         next_cols=["created_time"],
     ) if slice_seconds else _plain_neighbours(kept)
-    extra = [c for c in kept.columns if c not in set(C.ORDER_FIELDS) | {"file_path", "landed_at", "payload"}]
+    extra = [c for c in kept.columns if c not in set(C.ORDER_FIELDS) | {"file_path", "landed_at"}]
     return linked.select(
         *C.ORDER_FIELDS,
         F.col("file_path").alias("source_file"),
