@@ -60,3 +60,4 @@ FRESH_STALE_MINUTES = 120
 TOP_ITEMS = 5
 TOP_CUSTOMERS = 10
 TOP_ITEMS_PER_DAY = 3
+RECOMMENDED_ITEMS = 5

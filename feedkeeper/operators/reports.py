@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedkeeper import constants as C
+from feedkeeper.session import materialize
 
 
 def amount_double() -> Column:
@@ -138,3 +139,65 @@ def ordered_series(hourly_24h: DataFrame, daily: DataFrame, spark) -> DataFrame:
             F.array().cast("array<struct<label:string,count:bigint>>"),
         ).alias("points"),
     )
+
+
+def price_changes(versions: DataFrame) -> DataFrame:
+    """Per item, the amendments that raised or cut the unit price of an order, and by how much in all."""
+    by = F.col("unit_price") - F.col("prev_unit_price")
+    changed = versions.where(F.col("unit_price") != F.col("prev_unit_price")).withColumn("_by", by)
+    return changed.groupBy("item_name").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count_if(F.col("_by") > 0).alias("raises"),
+        F.count_if(F.col("_by") < 0).alias("cuts"),
+        F.sum(F.greatest("_by", F.lit(0.0))).alias("raised_by"),
+        F.sum(F.greatest(-F.col("_by"), F.lit(0.0))).alias("cut_by"),
+    )
+
+
+def retention(current: DataFrame) -> DataFrame:
+    """Customers by the week of their first order, and how many of them order in each week after it.
+
+    A customer is reduced to the set of weeks with an order, which the time span bounds however
+    many orders there are.
+    """
+    weeks = current.groupBy("customer_id").agg(
+        F.collect_set(F.to_date(F.date_trunc("week", F.col("order_date")))).alias("_weeks")
+    )
+    active = weeks.select(F.array_min("_weeks").alias("cohort_week"), F.explode("_weeks").alias("_week"))
+    later = (F.date_diff("_week", "cohort_week") / 7).cast("int")
+    per = active.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("active"))
+    # Everyone is active in their own first week, so that week's count is the size of the cohort.
+    size = F.first("active").over(Window.partitionBy("cohort_week").orderBy("weeks_later"))
+    return per.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_later", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention")
+    )
+
+
+def bought_together(current: DataFrame, n: int = C.RECOMMENDED_ITEMS, block: int = 1000) -> DataFrame:
+    """For every item, the ``n`` others that most of its customers also ordered; ties by name.
+
+    Items are paired within a customer. One with many items is cut into blocks of about ``block``
+    items, each paired with all of the customer's items in a task of its own.
+    """
+    owned = materialize(current.select("customer_id", "item_name").distinct())
+    sizes = owned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_items")).where("_items > 1")
+    sized = owned.join(sizes, "customer_id").withColumn("_blocks", F.ceil(F.col("_items") / block))
+    one = sized.select("customer_id", "item_name", F.pmod(F.xxhash64("item_name"), "_blocks").alias("_block"))
+    other = sized.select(
+        "customer_id",
+        F.col("item_name").alias("other_item"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_block"),
+    )
+    pairs = one.join(other, ["customer_id", "_block"]).where(F.col("item_name") < F.col("other_item"))
+    counted = pairs.groupBy("item_name", "other_item").agg(F.count(F.lit(1)).alias("customers"))
+    sides = F.array(
+        F.struct("item_name", "other_item"),
+        F.struct(F.col("other_item").alias("item_name"), F.col("item_name").alias("other_item")),
+    )
+    best = Window.partitionBy("item_name").orderBy(F.desc("customers"), "other_item")
+    return (
+        counted.select("customers", F.inline(sides))
+        .withColumn("item_rank", F.row_number().over(best))
+        .where(F.col("item_rank") <= n)
+        .select("item_name", "item_rank", "other_item", "customers")
+    )

@@ -342,6 +342,31 @@ SELECT day, item_rank, item_name, events FROM (
     SELECT (order_date AT TIME ZONE 'UTC')::DATE AS day, item_name, count(*)::BIGINT AS events FROM events GROUP BY 1, 2))
 WHERE item_rank <= 3""")
 
+ITEM_PRICE_CHANGES = _with(VERSIONS_CTE, """
+SELECT item_name, count(DISTINCT order_id)::BIGINT AS orders,
+  count(*) FILTER (unit_price > p_unit_price)::BIGINT AS raises, count(*) FILTER (unit_price < p_unit_price)::BIGINT AS cuts,
+  coalesce(sum(unit_price - p_unit_price) FILTER (unit_price > p_unit_price), 0) AS raised_by,
+  coalesce(sum(p_unit_price - unit_price) FILTER (unit_price < p_unit_price), 0) AS cut_by
+FROM vers WHERE prev_created IS NOT NULL AND unit_price <> p_unit_price GROUP BY item_name""")
+
+CUSTOMER_RETENTION = _with(VERSIONS_CTE, """
+, w AS (SELECT DISTINCT customer_id, date_trunc('week', order_date AT TIME ZONE 'UTC')::DATE AS week FROM vers WHERE is_current),
+c AS (SELECT customer_id, min(week) AS cohort_week FROM w GROUP BY customer_id),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later, any_value(cohort_size)::BIGINT AS cohort_size,
+  count(*)::BIGINT AS active, count(*) / any_value(cohort_size) AS retention
+FROM w JOIN c USING (customer_id) JOIN s USING (cohort_week) GROUP BY 1, 2""")
+
+ITEMS_BOUGHT_TOGETHER = _with(VERSIONS_CTE, """
+, p AS (
+  SELECT a.item_name, b.item_name AS other_item, count(DISTINCT a.customer_id)::BIGINT AS customers
+  FROM (SELECT DISTINCT customer_id, item_name FROM vers WHERE is_current) a
+  JOIN (SELECT DISTINCT customer_id, item_name FROM vers WHERE is_current) b
+    ON a.customer_id = b.customer_id AND a.item_name <> b.item_name
+  GROUP BY 1, 2)
+SELECT item_name, (row_number() OVER (PARTITION BY item_name ORDER BY customers DESC, other_item))::INT AS item_rank, other_item, customers
+FROM p QUALIFY item_rank <= 5""")
+
 FRESHNESS_STATUS = _with(VERSIONS_CTE, """
 , n AS (
   SELECT 'raw_submissions' AS dataset, (SELECT max(landed_at) FROM sub) AS newest

@@ -339,6 +339,21 @@ def top_items_daily(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_
     )
 
 
+def item_price_changes(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """Per item, how many amendments raised or cut the unit price, and by how much."""
+    return RP.price_changes(_feed(spark, base_dir, as_of).versions)
+
+
+def customer_retention(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """How many customers of each first-order week order again in the weeks after."""
+    return RP.retention(_feed(spark, base_dir, as_of).current)
+
+
+def items_bought_together(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
+    """For every item, the five other items that most of its customers also ordered."""
+    return RP.bought_together(_feed(spark, base_dir, as_of).current)
+
+
 def freshness_status(spark: SparkSession, base_dir: str, as_of: AsOf = C.DEFAULT_AS_OF) -> DataFrame:
     """How fresh each output is, from the age of its newest processing time."""
     return A.freshness(_feed(spark, base_dir, as_of, reuse=True))
