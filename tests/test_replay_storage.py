@@ -48,7 +48,10 @@ def _stored(spark) -> int:
     return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(top) for f in names)
 
 
-@pytest.mark.parametrize("query", ["history_change_feed", "replay_job_runs", "stream_version_events", "history_reconciliation", "update_order_history"])
+@pytest.mark.parametrize(
+    "query",
+    ["history_change_feed", "replay_job_runs", "stream_version_events", "history_reconciliation", "update_order_history", "daily_kpi_series"],
+)
 def test_less_is_stored_than_was_landed(spark, base, query):
     landed = spark.read.parquet(os.path.join(base, "order_lines.parquet")).selectExpr("sum(length(payload))").first()[0]
     before = _stored(spark)
