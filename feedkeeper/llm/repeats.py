@@ -3,24 +3,29 @@
 Each string is assigned to its anchor: the least hashed run of ``ANCHOR`` bytes in it, which equal
 strings share. Neighbouring strings mostly have the same anchor, so a text falls into stretches, one
 for about a hundred bytes. Stretches that occur twice are repeated whole. Only where one anchor
-stands in different surroundings, at the edges of a repeated passage, are single strings compared.
+stands in different surroundings, at the edges of a repeated passage, are single strings compared:
+the stretches' bytes are brought together by anchor, which takes far less room than all their strings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedkeeper.llm.batches import map_texts, texts_of
+from feedkeeper.llm.batches import map_texts, slices, texts_of
 from feedkeeper.llm.order_fingerprints import mix
 from feedkeeper.llm.shingles import POWERS, TOGETHER, powers
 from feedkeeper.session import new_job_folder
 
 LENGTH = 200
 ANCHOR = 40
+# So many pieces of an anchor are compared in one task; the strings of others are shuffled one by one.
+TOGETHER_MOST = 4096
 PLACE = np.uint64((1 << 28) - 1)
 VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -88,22 +93,86 @@ def stretches(texts: DataFrame) -> DataFrame:
     return map_texts(texts, work, "place long, start int, count int, anchor long, stretch long")
 
 
-def single_strings(texts: DataFrame) -> DataFrame:
-    """``anchor, stretch, offset, string`` of all strings in the stretches listed in column ``these``."""
+def pieces_of(texts: DataFrame) -> DataFrame:
+    """``anchor, stretch, stretches, piece``: the bytes of the stretches listed in column ``these``."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        out = [[], [], [], []]
-        for t, these in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["these"]):
-            fields = these.values
-            start, count, anchor, stretch = (fields.field(k).to_numpy() for k in range(4))
-            count = count.astype(np.int64)
-            offset = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
-            strings = Hashes(np.frombuffer(t, np.uint8)).of(np.repeat(start, count) + offset, LENGTH)
-            for column, values in zip(out, (np.repeat(anchor, count), np.repeat(stretch, count), offset.astype(np.int16), strings.view(np.int64))):
-                column.append(values)
-        return pa.record_batch([pa.array(np.concatenate(c)) for c in out], ["anchor", "stretch", "offset", "string"])
+        these = batch["these"].flatten()
+        start, count = (these.field(k).to_pylist() for k in range(2))
+        of = np.repeat(np.arange(batch.num_rows), batch["these"].value_lengths().to_numpy()).tolist()
+        every = batch["text"].cast(pa.binary()).to_pylist()
+        piece = pa.array([every[t][s : s + n + LENGTH - 1] for t, s, n in zip(of, start, count)], pa.binary())
+        return pa.record_batch([*(these.field(k) for k in range(2, 5)), piece], ["anchor", "stretch", "stretches", "piece"])
+
+    return map_texts(texts, work, "anchor long, stretch long, stretches long, piece binary")
+
+
+def _strings(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all strings in some pieces: piece, offset there and hash."""
+    sizes = pc.binary_length(pieces).to_numpy().astype(np.int64)
+    count = sizes - LENGTH + 1
+    piece = np.repeat(np.arange(len(pieces)), count)
+    offset = np.arange(len(piece)) - (np.cumsum(count) - count)[piece]
+    data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
+    return piece, offset, Hashes(data).of((np.cumsum(sizes) - sizes)[piece] + offset, LENGTH)
+
+
+def repeated_within(pieces: DataFrame) -> DataFrame:
+    """``anchor, stretch, first, number``: runs of strings that stand in several pieces of one anchor.
+
+    The pieces of an anchor are compared in one task, so an anchor may have a limited number only.
+    """
 
-    return map_texts(texts, work, "anchor long, stretch long, offset short, string long")
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_anchors(batches):
+            piece, offset, strings = _strings(part["piece"])
+            _, which, times = np.unique(strings, return_inverse=True, return_counts=True)
+            again = times[which] > 1
+            begins = again & ~(np.append(False, again[:-1]) & (offset > 0))
+            first = np.flatnonzero(begins)
+            number = np.bincount(np.cumsum(begins)[again] - 1, minlength=len(first))
+            rows = pa.array(piece[first])
+            yield pa.record_batch(
+                [part["anchor"].take(rows), part["stretch"].take(rows), pa.array(offset[first].astype(np.int32)), pa.array(number.astype(np.int32))],
+                ["anchor", "stretch", "first", "number"],
+            )
+
+    together = pieces.select("anchor", "stretch", "piece").repartition("anchor").sortWithinPartitions("anchor")
+    return together.mapInArrow(compare, "anchor long, stretch long, first int, number int")
+
+
+def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by anchor, cut anew so that none ends within an anchor."""
+    held = None
+    for batch in batches:
+        if held is not None:
+            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        changes = np.flatnonzero(np.diff(batch["anchor"].to_numpy()))
+        end = int(changes[-1]) + 1 if len(changes) else 0
+        if end:
+            yield batch.slice(0, end)
+        held = batch.slice(end)
+    if held is not None and held.num_rows:
+        yield held
+
+
+def repeated_among(pieces: DataFrame, folder: str) -> DataFrame:
+    """The same rows for anchors with any number of pieces, whose strings are listed one by one in ``folder``."""
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "piece"):
+                piece, offset, strings = _strings(part["piece"])
+                rows = pa.array(piece)
+                yield pa.record_batch(
+                    [part["anchor"].take(rows), part["stretch"].take(rows), pa.array(offset.astype(np.int32)), pa.array(strings.view(np.int64))],
+                    ["anchor", "stretch", "first", "string"],
+                )
+
+    pieces.select("anchor", "stretch", "piece").mapInArrow(work, "anchor long, stretch long, first int, string long").write.parquet(folder)
+    strings = pieces.sparkSession.read.parquet(folder)
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    return strings.join(again, "string").select("anchor", "stretch", "first", F.lit(1).alias("number"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,27 +197,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct = found.groupBy("anchor", "stretch").agg(F.count("*").alias("times"), F.min(F.struct("place", "start", "count")).alias("one"))
     distinct.write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    varied = distinct.groupBy("anchor").agg(F.count("*").alias("stretches")).where("stretches > 1").select("anchor")
-    open_ = distinct.join(varied, "anchor").select(F.col("one.place").alias("place"), F.struct("one.start", "one.count", "anchor", "stretch").alias("this"))
+    varied = distinct.groupBy("anchor").agg(F.count("*").alias("stretches")).where("stretches > 1")
+    this = F.struct("one.start", "one.count", "anchor", "stretch", "stretches").alias("this")
+    open_ = distinct.join(varied, "anchor").select(F.col("one.place").alias("place"), this)
     by_text = open_.groupBy("place").agg(F.collect_list("this").alias("these"))
     once = keyed.select("place", "text").join(by_text, "place").dropDuplicates(["place"])
-    single_strings(once).write.parquet(f"{folder}/strings")
-    strings = spark.read.parquet(f"{folder}/strings")
-    again = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "string")
-    partly = strings.join(again, ["anchor", "string"]).groupBy("anchor", "stretch").agg(F.collect_list("offset").alias("offsets"))
+    pieces_of(once).write.parquet(f"{folder}/pieces")
+    pieces = spark.read.parquet(f"{folder}/pieces")
+    partly = repeated_within(pieces.where(F.col("stretches") <= TOGETHER_MOST)).union(
+        repeated_among(pieces.where(F.col("stretches") > TOGETHER_MOST), f"{folder}/strings")
+    )
 
-    whole = distinct.where("times > 1").select("anchor", "stretch", F.lit(None).cast("array<short>").alias("offsets"))
-    repeated = whole.union(partly.join(whole, ["anchor", "stretch"], "left_anti"))
-    marks = found.join(repeated, ["anchor", "stretch"]).groupBy("place").agg(F.collect_set(F.struct("start", "count", "offsets")).alias("marks"))
+    whole = distinct.where("times > 1").select("anchor", "stretch", F.lit(0).alias("first"), F.col("one.count").alias("number"))
+    marks = found.join(whole.union(partly), ["anchor", "stretch"]).select("place", F.struct((F.col("start") + F.col("first")).alias("start"), "number").alias("mark"))
+    marks = marks.groupBy("place").agg(F.collect_set("mark").alias("marks"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         spans, kept = [], []
         for text, marked in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["marks"].to_pylist()):
             covered = np.zeros(len(text) + 1, np.int32)
             for m in marked or []:
-                starts = m["start"] + np.array(range(m["count"]) if m["offsets"] is None else m["offsets"], np.int64)
-                np.add.at(covered, starts, 1)
-                np.add.at(covered, starts + LENGTH, -1)
+                covered[m["start"]] += 1
+                covered[m["start"] + m["number"] - 1 + LENGTH] -= 1
             gone = np.cumsum(covered) > 0
             edges = np.flatnonzero(np.diff(gone, prepend=False)).tolist()
             spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])

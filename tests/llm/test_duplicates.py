@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from feedkeeper.llm import repeats
 from feedkeeper.llm.components import connected_components
 from feedkeeper.llm.near_duplicates import near_duplicates
 from feedkeeper.llm.near_vectors import near_vectors
@@ -81,6 +82,22 @@ def test_each_byte_of_a_repeated_string_goes(odd_docs, no_docs):
     assert remove_repeats(no_docs).collect() == []
 
 
+def test_edges_of_repeated_passages_take_little_room(spark, tmp_path, monkeypatch):
+    """A passage in many different surroundings, made up for the test."""
+    passage = prose(50, 60)
+    docs = spark.createDataFrame([(i, prose(100 + i, 40) + passage + prose(900 + i, 40)) for i in range(300)], "doc_id long, text string")
+    found = {}
+    for most in (repeats.TOGETHER_MOST, 2):
+        folder = tmp_path / str(most)
+        monkeypatch.setattr(repeats, "new_job_folder", lambda spark, name: str(folder))
+        monkeypatch.setattr(repeats, "TOGETHER_MOST", most)
+        found[most] = sorted((r.doc_id, bytes(r.kept)) for r in remove_repeats(docs).collect())
+        assert all(passage.encode() not in kept for _, kept in found[most])
+        if most > 2:
+            assert sum(f.stat().st_size for f in folder.rglob("*.parquet")) < 2 * docs.selectExpr("sum(octet_length(text))").first()[0]
+    assert len({str(rows) for rows in found.values()}) == 1
+
+
 def test_near_vectors_are_those_of_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(20, 32))
