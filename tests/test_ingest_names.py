@@ -8,6 +8,7 @@ import pytest
 
 from feedkeeper.operators.submissions import later_fields
 from feedkeeper.plans.pipeline import validate_orders
+from feedkeeper.sources.landing import read_lines_stream
 from feedkeeper.streaming.ingest import RawIngest, read_raw
 
 ORDER = '"order_id":"T-1","customer_id":"b","item_name":"Shelf","quantity":1,"unit_price":2.5,"order_date":"2026-03-05T10:00:00Z","created_time":"2026-03-05T10:00:01Z"'
@@ -34,3 +35,17 @@ def test_quarantine_of_small_feeds(spark, tmp_path, lines, rejected):
     spark.createDataFrame([("f", x) for x in lines], "file_path string, payload string").write.parquet(str(tmp_path / "order_lines.parquet"))
     spark.createDataFrame([("f", landed, "api")], "file_path string, landed_at timestamp, channel string").write.parquet(str(tmp_path / "order_files.parquet"))
     assert validate_orders(spark, str(tmp_path)).count() == rejected
+
+
+def test_many_small_files_are_read_in_few_tasks(spark, tmp_path):
+    for n in range(60):
+        (tmp_path / f"{n}.json").write_text(f'{{"n": {n}}}\n')
+    packed = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4MB")  # the cost of opening a file: one file a task
+    found = []
+    try:
+        stream = read_lines_stream(spark, str(tmp_path)).writeStream.foreachBatch(lambda batch, _: found.append((batch.rdd.getNumPartitions(), batch.count())))
+        stream.option("checkpointLocation", str(tmp_path / "_progress")).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", packed)
+    assert found == [(8, 60)]
