@@ -82,7 +82,7 @@ def test_each_byte_of_a_repeated_string_goes(odd_docs, no_docs):
     assert remove_repeats(no_docs).collect() == []
 
 
-def test_edges_of_repeated_passages_take_little_room(spark, tmp_path, monkeypatch):
+def test_edges_of_repeated_passages_are_compared_together(spark, tmp_path, monkeypatch):
     """A passage in many different surroundings, made up for the test."""
     passage = prose(50, 60)
     docs = spark.createDataFrame([(i, prose(100 + i, 40) + passage + prose(900 + i, 40)) for i in range(300)], "doc_id long, text string")
@@ -93,8 +93,8 @@ def test_edges_of_repeated_passages_take_little_room(spark, tmp_path, monkeypatc
         monkeypatch.setattr(repeats, "TOGETHER_MOST", most)
         found[most] = sorted((r.doc_id, bytes(r.kept)) for r in remove_repeats(docs).collect())
         assert all(passage.encode() not in kept for _, kept in found[most])
-        if most > 2:
-            assert sum(f.stat().st_size for f in folder.rglob("*.parquet")) < 2 * docs.selectExpr("sum(octet_length(text))").first()[0]
+        # Strings are stored one by one only for anchors with too many surroundings to compare together.
+        assert (spark.read.parquet(str(folder / "strings")).count() > 0) == (most == 2)
     assert len({str(rows) for rows in found.values()}) == 1
 
 
