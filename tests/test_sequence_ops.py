@@ -9,8 +9,9 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feedkeeper.operators.audit import out_of_order
 from feedkeeper.operators.availability import nearest_available
-from feedkeeper.operators.sequence import fill_forward, min_after, with_neighbours, with_neighbours_ranged
+from feedkeeper.operators.sequence import count_before, fill_forward, min_after, with_neighbours, with_neighbours_ranged
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -63,6 +64,29 @@ def test_fill_forward_and_min_after(spark):
     assert got_ma == want_ma
 
 
+def test_min_after_never_looks_ahead_to_the_end(spark, capsys):
+    """A window frame that ends at the last row is read anew for every row."""
+    min_after(frame(spark), "k", "t", "a", "x").explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out.lower()
+
+
+def test_count_before(spark):
+    data = rows()
+    df = spark.createDataFrame(data, "k string, t timestamp, v int, a int").withColumn("at", F.date_trunc("day", "t"))
+    got = {(r["k"], r["t"]): r["n"] for r in count_before(df, ["k"], F.col("at"), F.col("a") > 4, "n").collect()}
+    assert got == {(k, t): sum(k2 == k and t2.date() < t.date() and a2 > 4 for k2, t2, _, a2 in data) for k, t, _, a in data}
+
+
+def test_overtaken_versions(spark):
+    data = [(k, t, T0 + dt.timedelta(hours=a)) for k, t, _, a in rows()]
+    out = out_of_order(spark.createDataFrame(data, "order_id string, created_time timestamp, ingest_ts timestamp"))
+    want = []
+    for k, t, landed in data:
+        if over := [x for k2, t2, x in data if k2 == k and t2 > t and x < landed]:
+            want.append((k, t, landed, len(over), min(over)))
+    assert sorted(tuple(r) for r in out.collect()) == sorted(want)
+
+
 def test_nearest_available(spark):
     data = rows()
     df = spark.createDataFrame(data, "k string, t timestamp, v int, a int")
