@@ -65,3 +65,13 @@ def test_busy_orders_are_judged_like_all_others(spark, base, output):
     listed, spread = (spark_rows(getattr(Replay(spark, base, listed=n), output)) for n in (1000, 2))
     assert listed
     assert_same_rows(spread, listed, output)
+
+
+def test_rebuilt_history_stores_busy_orders_only(spark, base):
+    """Versions of all other orders follow from one shuffle and are not written."""
+    landed = spark.read.parquet(os.path.join(base, "order_lines.parquet")).selectExpr("sum(length(payload))").first()[0]
+    before = _stored(spark)
+    rows = spark_rows(Replay(spark, base).rebuilt_history)
+    assert _stored(spark) - before < landed / 20
+    assert_same_rows(spark_rows(Replay(spark, base, listed=2).rebuilt_history), rows, "rebuilt_history")
+    assert_same_rows(spark_rows(Replay(spark, base).final_history_from_changes), rows, "rebuilt_history")
