@@ -75,3 +75,10 @@ def test_rebuilt_history_stores_busy_orders_only(spark, base):
     assert _stored(spark) - before < landed / 20
     assert_same_rows(spark_rows(Replay(spark, base, listed=2).rebuilt_history), rows, "rebuilt_history")
     assert_same_rows(spark_rows(Replay(spark, base).final_history_from_changes), rows, "rebuilt_history")
+
+
+def test_append_mode_finds_the_events_once(spark, base, monkeypatch):
+    calls, find = [], queries._batch_events
+    monkeypatch.setattr(queries, "_batch_events", lambda *args: calls.append(args) or find(*args))
+    assert queries.hourly_trend_append_mode(spark, base).columns == ["hour", "order_count"]
+    assert len(calls) == 1
